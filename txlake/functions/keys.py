@@ -27,17 +27,31 @@ def name_hash(c: Column | str) -> Column:
 def ratio(numerator: Column, denominator: Column, scale: int, precision: int) -> Column:
     """``numerator / denominator`` rounded half up to ``scale`` places; NULL for a zero denominator.
 
-    Works in decimals so that rounding is exact, never in doubles.
+    Works in decimals, never doubles. Callers size the operands so that Spark's
+    decimal division keeps at least 12 fractional digits before the final rounding.
     """
-    q = F.try_divide(numerator, denominator.cast(T.DecimalType(20, 0)))
+    q = F.try_divide(numerator, denominator)
     return F.round(q, scale).cast(T.DecimalType(precision, scale))
 
 
+_COUNT = T.DecimalType(19, 0)
+
+
+def _hundred() -> Column:
+    return F.lit(100).cast(T.DecimalType(3, 0))
+
+
 def percent(count: Column, total: Column, scale: int = 2) -> Column:
-    """``count * 100 / total`` rounded half up, as decimal(10, scale)."""
-    return ratio(count.cast(T.DecimalType(20, 0)) * F.lit(100), total, scale, 10)
+    """``count * 100 / total`` for row counts, rounded half up, as decimal(10, scale)."""
+    return ratio(count.cast(_COUNT) * _hundred(), total.cast(_COUNT), scale, 10)
+
+
+def share(part: Column, total: Column, scale: int = 2) -> Column:
+    """``part * 100 / total`` for money amounts, rounded half up, as decimal(10, scale)."""
+    money = T.DecimalType(22, 2)
+    return ratio(part.cast(money) * _hundred(), total.cast(money), scale, 10)
 
 
 def mean(total: Column, count: Column, scale: int, precision: int = 22) -> Column:
-    """Exact mean of a decimal sum over a row count, rounded half up to ``scale``."""
-    return ratio(total, count, scale, precision)
+    """Exact mean of a money sum over a row count, rounded half up to ``scale``."""
+    return ratio(total.cast(T.DecimalType(24, 2)), count.cast(_COUNT), scale, precision)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from txlake.config import DISCOUNT_BUCKETS, DMY_DATE_SHAPE, ISO_DATE_SHAPE, NO_DISCOUNT, PURCHASE_DATE_RULES, TOP_DISCOUNT_BUCKET
-from txlake.functions.keys import mean, percent
+from txlake.functions.keys import mean, percent, share
 from txlake.functions.parsing import parse_date_by_shape
 
 TOTAL = T.DecimalType(28, 2)
@@ -58,7 +58,7 @@ def total_of(rows: DataFrame, column: str):
 def _share(part: Column, total) -> Column:
     if total is None:
         return F.lit(None).cast(T.DecimalType(10, 2))
-    return percent(part, F.lit(total).cast(TOTAL))
+    return share(part, F.lit(total).cast(TOTAL))
 
 
 def discount_lift(rows: DataFrame) -> DataFrame:
@@ -70,8 +70,9 @@ def discount_lift(rows: DataFrame) -> DataFrame:
     agg = rows.groupBy("category").agg(
         F.sum(F.when(on, fp)).alias("sd"), F.count(F.when(on, fp)).alias("cd"),
         F.sum(F.when(off, fp)).alias("sn"), F.count(F.when(off, fp)).alias("cn"))
-    dm = F.try_divide(F.col("sd"), F.col("cd").cast(T.DecimalType(20, 0)))
-    nm = F.try_divide(F.col("sn"), F.col("cn").cast(T.DecimalType(20, 0)))
+    money, count = T.DecimalType(24, 2), T.DecimalType(19, 0)
+    dm = F.try_divide(F.col("sd").cast(money), F.col("cd").cast(count))
+    nm = F.try_divide(F.col("sn").cast(money), F.col("cn").cast(count))
     lift = F.try_divide((dm - nm) * F.lit(100), nm)
     return agg.select("category",
                       mean(F.col("sd"), F.col("cd"), 2).alias("discounted_aov"),

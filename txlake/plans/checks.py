@@ -17,6 +17,7 @@ from txlake.functions.parsing import parse_amount
 from txlake.operators import profiling, validation
 from txlake.operators.cleaning import transaction_key
 from txlake.operators.conform import SILVER_COLUMNS
+from txlake.plans import sqlbase as q
 from txlake.plans.feeds import clean_rows, derived_rows, flagged_rows, raw_union, run_clock
 
 
@@ -90,3 +91,57 @@ def content_hash_key(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows per content key over all feed rows, clean or not."""
     return derived_rows(spark, tables_dir).groupBy("transaction_key", "source_system").agg(
         F.count(F.lit(1)).alias("rows"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+REJECT_FLAGS_SQL = f"""{q.FEED_CTES}
+SELECT source_system, _source_file, time_raw, amount_raw, amount, id, transaction_key, reject_reason FROM flagged_rows"""
+
+OLDER_REJECT_COUNTS_SQL = f"""{q.FEED_CTES}
+SELECT source_system, reason AS reject_reason, count(*) AS rows FROM (
+  SELECT source_system,
+    CASE WHEN time_raw IS NOT NULL AND time_raw <> '' AND transaction_date IS NULL THEN 'invalid_time'
+         WHEN amount_raw IS NOT NULL AND NOT regexp_full_match(amount_raw, '{q.NUMBER_RE}') THEN 'non_numeric_amount'
+         WHEN amount_raw IS NOT NULL AND CAST(trim(amount_raw) AS FLOAT) > CAST({AMOUNT_CEILING} AS FLOAT)
+           THEN 'amount_out_of_range' END AS reason
+  FROM flagged_rows) GROUP BY source_system, reason"""
+
+SOURCE_RECONCILIATION_SQL = f"""{q.FEED_CTES}
+SELECT COALESCE(source_system, 'TOTAL') AS source_system, count(*) AS bronze_rows,
+       count(CASE WHEN reject_reason IS NULL THEN 1 END) AS clean_rows, count(CASE WHEN reject_reason IS NOT NULL THEN 1 END) AS rejected_rows
+FROM flagged_rows GROUP BY ROLLUP (source_system)"""
+
+REJECT_REASON_COUNTS_SQL = f"""{q.FEED_CTES}
+SELECT reject_reason, count(*) AS rows FROM flagged_rows WHERE reject_reason IS NOT NULL GROUP BY reject_reason"""
+
+KEY_CARDINALITY_SQL = f"""{q.CLEAN_CTES}
+SELECT source_system, count(*) AS rows, count(DISTINCT id) AS distinct_ids,
+       count(DISTINCT transaction_key) AS distinct_keys FROM clean_rows GROUP BY source_system"""
+
+REPEATED_KEYS_SQL = f"""{q.CLEAN_CTES}
+SELECT transaction_key, any_value(source_system) AS source_system, count(*) AS copies,
+       count(DISTINCT _source_file) AS files FROM clean_rows GROUP BY transaction_key HAVING count(*) > 1"""
+
+FILL_RATES_SQL = q.CLEAN_CTES + "\n" + "\nUNION ALL\n".join(
+    f"SELECT source_system, '{c}' AS column_name, count(*) AS rows, "
+    f"{'count(*)' if c == 'ingested_at' else f'count({c})'} AS filled_rows, "
+    f"{'count(*)' if c == 'ingested_at' else f'count({c})'} / count(*) AS fill_rate "
+    f"FROM clean_rows GROUP BY source_system" for c in SILVER_COLUMNS)
+
+CROSS_SOURCE_CONTENT_SQL = f"""{q.CLEAN_CTES}
+SELECT content_key, count(DISTINCT source_system) AS sources, count(*) AS rows FROM (
+  SELECT source_system, sha256(concat_ws('||', CAST(id AS VARCHAR), status, card_type, city,
+         CAST(transaction_date AS VARCHAR), CAST(hour AS VARCHAR), CAST(minute AS VARCHAR),
+         CAST(second AS VARCHAR), CAST(amount AS VARCHAR))) AS content_key FROM clean_rows)
+GROUP BY content_key HAVING count(DISTINCT source_system) >= 2"""
+
+REJECTS_PER_FILE_SQL = f"""{q.FEED_CTES}
+SELECT source_system, _source_file, count(*) AS rows, count(CASE WHEN reject_reason IS NOT NULL THEN 1 END) AS rejected_rows,
+       count(CASE WHEN reject_reason = 'invalid_time' THEN 1 END) AS invalid_time, count(CASE WHEN reject_reason = 'missing_amount' THEN 1 END) AS missing_amount,
+       count(CASE WHEN reject_reason = 'amount_out_of_range' THEN 1 END) AS amount_out_of_range,
+       count(CASE WHEN reject_reason = 'missing_id' THEN 1 END) AS missing_id
+FROM flagged_rows GROUP BY source_system, _source_file"""
+
+CONTENT_KEY_COUNTS_SQL = f"""{q.FEED_CTES}
+SELECT transaction_key, source_system, count(*) AS rows FROM flagged_rows GROUP BY transaction_key, source_system"""

@@ -18,6 +18,7 @@ from txlake.operators.dimensions import (LABEL_DIMENSIONS, calendar_dimension, c
                                          members, rebuild_dimension, upsert_dimension)
 from txlake.operators.facts import build_fact
 from txlake.operators.validation import assert_unique, null_key_report, row_parity
+from txlake.plans import sqlbase as q
 from txlake.plans.silver import build_silver
 from txlake.sources.tables import TableDir, Warehouse
 
@@ -116,3 +117,30 @@ def row_count_parity(spark: SparkSession, tables_dir: str) -> DataFrame:
     star = build_star(spark, tables_dir)
     s, f = star.silver.count(), star.fact.count()
     return spark.createDataFrame([(s, f, s == f)], "silver_rows bigint, fact_rows bigint, parity_ok boolean")
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+FACT_NULL_KEYS_SQL = f"""{q.STAR_CTES}
+SELECT 'date_sk' AS foreign_key, 'dim_date' AS dimension, count(CASE WHEN date_sk IS NULL THEN 1 END) AS null_rows FROM fact
+UNION ALL SELECT 'time_id', 'dim_time', count(CASE WHEN time_id IS NULL THEN 1 END) FROM fact
+UNION ALL SELECT 'card_id', 'dim_card', count(CASE WHEN card_id IS NULL THEN 1 END) FROM fact
+UNION ALL SELECT 'location_id', 'dim_location', count(CASE WHEN location_id IS NULL THEN 1 END) FROM fact
+UNION ALL SELECT 'status_id', 'dim_status', count(CASE WHEN status_id IS NULL THEN 1 END) FROM fact"""
+
+SILVER_FACT_PARITY_SQL = f"""{q.STAR_CTES}
+SELECT (SELECT count(*) FROM silver) AS silver_rows, (SELECT count(*) FROM fact) AS fact_rows,
+       (SELECT count(*) FROM silver) = (SELECT count(*) FROM fact) AS parity_ok"""
+
+
+def _grown(dim: str, key: str, name: str, label: str) -> str:
+    prior = f"prior_dim_{dim}"
+    return (f"SELECT '{dim}' AS dimension, CAST({key} AS BIGINT) AS member_key, {name} AS member_name FROM {prior} "
+            f"UNION ALL SELECT '{dim}', (SELECT max({key}) FROM {prior}) + row_number() OVER (ORDER BY m), m "
+            f"FROM ({q.members(label, 'm')}) WHERE m NOT IN (SELECT {name} FROM {prior})")
+
+
+GROWN_DIMENSIONS_SQL = (f"{q.SILVER_CTES} " + " UNION ALL ".join([
+    _grown("card", "card_id", "card_provider", "card_type"),
+    _grown("location", "location_id", "city_name", "city"),
+    _grown("status", "status_id", "status_label", "status")]))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from txlake.operators import dimensions, profiling, reports
 from txlake.operators.facts import build_fact, build_fact_with_surrogate
+from txlake.plans import sqlbase as q
 from txlake.plans.feeds import collapsed_silver
 from txlake.plans.gold import PRIOR_TABLES
 from txlake.sources.tables import TableDir
@@ -93,3 +94,57 @@ def fact_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
 def fact_with_surrogate(spark: SparkSession, tables_dir: str) -> DataFrame:
     silver, dims = _silver_and_dims(spark, tables_dir)
     return build_fact_with_surrogate(silver, dims)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+AMOUNT_BY_LABEL_SQL = f"""{q.SILVER_CTES}
+SELECT 'city' AS dimension, city AS value, CAST(sum(amount) AS DECIMAL(28,2)) AS total_amount FROM silver GROUP BY city
+UNION ALL SELECT 'card_type', card_type, CAST(sum(amount) AS DECIMAL(28,2)) FROM silver GROUP BY card_type
+UNION ALL SELECT 'status', status, CAST(sum(amount) AS DECIMAL(28,2)) FROM silver GROUP BY status"""
+
+CITY_AMOUNT_DEBT_SQL = f"""{q.SILVER_CTES}
+SELECT city, CAST(sum(amount) AS DECIMAL(28,2)) AS total_amount,
+       CAST(sum(CASE WHEN is_debt THEN -amount ELSE 0 END) AS DECIMAL(28,2)) AS total_debt FROM silver GROUP BY city"""
+
+_DEBT = "CASE WHEN amount < 0 THEN -amount ELSE 0 END"
+
+DEBT_TOTALS_SQL = f"""{q.SILVER_CTES}
+SELECT 'city' AS dimension, city AS value, CAST(sum({_DEBT}) AS DECIMAL(28,2)) AS total_debt FROM silver GROUP BY city
+UNION ALL SELECT 'card_type', card_type, CAST(sum({_DEBT}) AS DECIMAL(28,2)) FROM silver GROUP BY card_type"""
+
+DEBT_MEANS_SQL = f"""{q.SILVER_CTES}
+SELECT 'city' AS dimension, city AS value, {q.mean(f'sum({_DEBT})', 'count(*)', 6)} AS avg_debt FROM silver GROUP BY city
+UNION ALL SELECT 'card_type', card_type, {q.mean(f'sum({_DEBT})', 'count(*)', 6)} FROM silver GROUP BY card_type"""
+
+CITY_COUNTS_SQL = f"{q.SILVER_CTES} SELECT city, count(*) AS txn_count FROM silver GROUP BY city"
+
+TEHRAN_SUCCESS_COUNT_SQL = f"""{q.SILVER_CTES}
+SELECT city, status, count(*) AS txn_count FROM silver WHERE city = 'Tehran' AND status = 'Success' GROUP BY city, status"""
+
+TEHRAN_DEBT_MEANS_SQL = f"""{q.SILVER_CTES}
+SELECT city, status, {q.mean(f'sum({_DEBT})', 'count(*)', 6)} AS avg_debt FROM silver
+WHERE city = 'Tehran' AND status IN ('Success', 'Fail') GROUP BY city, status"""
+
+TEHRAN_SUCCESS_ROWS_SQL = f"""{q.SILVER_CTES}
+SELECT transaction_key, source_system, city, status, amount FROM silver WHERE city = 'Tehran' AND status = 'Success'"""
+
+_MEMBERS = """members AS (
+  SELECT 'card' AS dimension, card_provider AS member_name FROM dim_card
+  UNION ALL SELECT 'location', city_name FROM dim_location
+  UNION ALL SELECT 'status', status_label FROM dim_status)"""
+
+DIMENSION_MEMBERS_SQL = f"{q.STAR_CTES}, {_MEMBERS} SELECT dimension, member_name FROM members"
+
+DIMENSION_KEYS_SQL = f"""{q.STAR_CTES}
+SELECT 'card' AS dimension, card_id AS member_key, card_provider AS member_name FROM dim_card
+UNION ALL SELECT 'location', location_id, city_name FROM dim_location
+UNION ALL SELECT 'status', status_id, status_label FROM dim_status"""
+
+NEW_MEMBERS_SQL = f"""{q.STAR_CTES}
+SELECT 'card' AS dimension, card_provider AS member_name FROM dim_card
+WHERE card_provider NOT IN (SELECT card_provider FROM prior_dim_card)
+UNION ALL SELECT 'location', city_name FROM dim_location WHERE city_name NOT IN (SELECT city_name FROM prior_dim_location)
+UNION ALL SELECT 'status', status_label FROM dim_status WHERE status_label NOT IN (SELECT status_label FROM prior_dim_status)"""
+
+MEMBER_HASHES_SQL = f"{q.STAR_CTES}, {_MEMBERS} SELECT dimension, member_name, sha256(member_name) AS member_hash FROM members"
