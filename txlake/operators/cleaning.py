@@ -124,18 +124,20 @@ def parse_feed_time(feeds: Iterable[FeedSpec]) -> Column:
     return expr
 
 
-def derive(staged: DataFrame, feeds: Iterable[FeedSpec], clock: dt.datetime,
+def derive(staged: DataFrame, feeds: Iterable[FeedSpec], clock: dt.datetime | Column,
            status_map: Mapping[str, str] = STATUS_LABELS,
            card_map: Mapping[str, str] = CARD_TYPE_LABELS,
            city_map: Mapping[str, str] = CITY_LABELS) -> DataFrame:
     """Clean, parse and key staged feed rows; one output row per input row, repeats kept.
 
-    ``clock`` is the run's load time, shared by every row of the run. The
-    expressions are built once for all feeds, whatever their number.
+    ``clock`` is the run's load time, shared by every row of the run (a
+    column such as ``current_timestamp()`` in a stream, where each micro-batch
+    has its own). The expressions are built once for all feeds, whatever their number.
     """
+    load_time = clock if isinstance(clock, Column) else F.lit(clock).cast(T.TimestampType())
     parsed = staged.select(
         "*",
-        F.lit(clock).cast(T.TimestampType()).alias("ingested_at"),
+        load_time.alias("ingested_at"),
         lookup_label("status_raw", status_map).alias("status"),
         lookup_label("card_type_raw", card_map).alias("card_type"),
         lookup_label("city_raw", city_map).alias("city"),
