@@ -72,7 +72,7 @@ def test_parse_bool(spark):
 
 def test_clock_pattern():
     regex, fields = clock_pattern("HH:mm yyyy-MM-dd")
-    assert fields == ["hour", "minute", "year", "month", "day"]
+    assert fields == {"hour": (1, 2), "minute": (4, 2), "year": (7, 4), "month": (12, 2), "day": (15, 2)}
     assert regex.endswith(r"\z")
 
 

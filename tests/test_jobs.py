@@ -163,3 +163,18 @@ def test_conformed_columns(spark, scale_dir):
     assert extra.filter(F.col("fees").isNotNull()).count() == 0
     assert df.filter((F.col("source_system") != "trx_extra_10k") & F.col("discount").isNotNull()).count() == 0
     assert extra.agg(F.max("discount")).first()[0] <= Decimal("50.00")
+
+
+def test_table_sinks(spark, scale_dir):
+    from txlake.sources.tables import retype_column
+    wh = scratch(spark)
+    stage = spark.read.parquet(f"{scale_dir}/ecom_staging.parquet")
+    wh.overwrite(stage, "staging")
+    spark.read.parquet(wh.path("staging")).createOrReplaceTempView("staged_items")
+    cheap = wh.replace_with_query("SELECT * FROM staged_items WHERE price < 100", "cheap_items")
+    assert cheap.count() == stage.filter("price < 100").count()
+    wh.append(cheap.limit(3), "cheap_items")
+    assert wh.read("cheap_items").count() == stage.filter("price < 100").count() + 3
+    assert dict(retype_column(stage, "price", "string").dtypes)["price"] == "string"
+    counts = {r["table_name"]: r["rows"] for r in wh.row_counts(["staging", "cheap_items"]).collect()}
+    assert counts["staging"] == stage.count()

@@ -112,8 +112,18 @@ def test_fact_joins_are_broadcast_and_stay_in_the_jvm(spark):
 def test_rank_ties_share_a_rank(spark):
     rows = ([("Qom", "Success")] * 5 + [("Karaj", "Fail")] * 5 + [("Tabriz", "Fail")] * 3)
     star = spark.createDataFrame([(c, s, Decimal("1.00")) for c, s in rows], "city_name string, status_label string, amount decimal(18,2)")
-    got = {r["city_name"]: (r["rank_by_volume"], r["rank_by_fail_rate"]) for r in reports.mart_top_cities(star).collect()}
-    assert got == {"Qom": (1, 3), "Karaj": (1, 1), "Tabriz": (3, 1)}
+    want = {"Qom": (1, 3), "Karaj": (1, 1), "Tabriz": (3, 1)}
+    for limit in (1_000, 1):
+        ranked = reports.mart_top_cities(star, single_task_rows=limit)
+        assert {r["city_name"]: (r["rank_by_volume"], r["rank_by_fail_rate"]) for r in ranked.collect()} == want
+
+
+def test_ranks_agree_on_both_paths(spark):
+    from txlake.operators.ordering import rank_desc
+    df = spark.createDataFrame([(i, v) for i, v in enumerate([5, 5, 3, 9, 9, 9, 1, None, 3, 7] * 7)], "i int, v int")
+    small = {r["i"]: r["r"] for r in rank_desc(df, "v", "r").collect()}
+    large = {r["i"]: r["r"] for r in rank_desc(df, "v", "r", single_task_rows=4).collect()}
+    assert small == large
 
 
 def test_discount_lift(spark):

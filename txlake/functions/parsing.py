@@ -57,15 +57,16 @@ _CLOCK_FIELDS = {"yyyy": ("year", 4), "MM": ("month", 2), "dd": ("day", 2),
                  "HH": ("hour", 2), "mm": ("minute", 2), "ss": ("second", 2)}
 
 
-def clock_pattern(fmt: str) -> tuple[str, list[str]]:
-    """Anchored regex for a datetime pattern, and the field captured by each group."""
-    regex, fields, i = [], [], 0
+def clock_pattern(fmt: str) -> tuple[str, dict[str, tuple[int, int]]]:
+    """Anchored regex for a datetime pattern, and each field's (1-based start, width) in matching text."""
+    regex, fields, i, pos = [], {}, 0, 1
     while i < len(fmt):
         for token, (name, width) in _CLOCK_FIELDS.items():
             if fmt.startswith(token, i):
-                regex.append(f"([0-9]{{{width}}})")
-                fields.append(name)
+                regex.append(f"[0-9]{{{width}}}")
+                fields[name] = (pos, width)
                 i += len(token)
+                pos += width
                 break
         else:
             ch = fmt[i]
@@ -73,6 +74,10 @@ def clock_pattern(fmt: str) -> tuple[str, list[str]]:
                 raise ValueError(f"unsupported pattern letter {ch!r} in {fmt!r}")
             regex.append(re.escape(ch))
             i += 1
+            pos += 1
+    for name in ("year", "month", "day"):
+        if name not in fields:
+            raise ValueError(f"pattern {fmt!r} has no {name}")
     return "^" + "".join(regex) + r"\z", fields
 
 
@@ -81,20 +86,21 @@ def parse_wall_clock(c: Column | str, fmt: str) -> Column:
 
     The whole text must match with fixed-width fields and name a real date and
     clock time; otherwise NULL. No time zone applies. Missing fields default to
-    the start of the day (e.g. no seconds gives second 0).
+    the start of the day (e.g. no seconds gives second 0). One regex checks the
+    shape; the fields are then cut out by position.
     """
     regex, fields = clock_pattern(fmt)
     raw = _col(c)
-    parts = {name: F.regexp_extract(raw, regex, i + 1).try_cast(T.IntegerType())
-             for i, name in enumerate(fields)}
-    for name in ("year", "month", "day"):
-        if name not in parts:
-            raise ValueError(f"pattern {fmt!r} has no {name}")
-    hour = parts.get("hour", F.lit(0))
-    minute = parts.get("minute", F.lit(0))
-    second = parts.get("second", F.lit(0))
+
+    def part(name: str) -> Column:
+        if name not in fields:
+            return F.lit(0)
+        start, width = fields[name]
+        return F.substring(raw, start, width).try_cast(T.IntegerType())
+
+    hour, minute, second = part("hour"), part("minute"), part("second")
     in_range = (hour <= 23) & (minute <= 59) & (second <= 59)
-    ts = F.try_make_timestamp_ntz(parts["year"], parts["month"], parts["day"], hour, minute, second)
+    ts = F.try_make_timestamp_ntz(part("year"), part("month"), part("day"), hour, minute, second)
     return F.when(raw.rlike(regex) & in_range, ts)
 
 

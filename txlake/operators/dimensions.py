@@ -2,9 +2,8 @@
 
 Calendar and clock dimensions are generated from ``spark.range``. Card,
 location and status dimensions hold the distinct cleaned labels of silver,
-keyed by dense integers in byte order of the name. Numbering uses one
-window for a small dimension and range partitions with per-partition
-offsets for a large one, so no single task ever holds a large dimension.
+keyed by dense integers in byte order of the name (``ordering``), so no
+single task ever holds a large dimension.
 """
 
 from __future__ import annotations
@@ -12,17 +11,15 @@ from __future__ import annotations
 import datetime as dt
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from txlake.config import CALENDAR_END, CALENDAR_START, WEEKEND_DAYS
 from txlake.functions.keys import name_hash
+from txlake.operators.ordering import SINGLE_TASK_ROWS, number_in_order
 from txlake.sources.tables import Warehouse
 
-# Rows a dimension may have before numbering switches from one window to range partitions.
-SINGLE_TASK_ROWS = 2_000_000
-
 # The label dimensions: name, silver label column, member column, key column.
 LABEL_DIMENSIONS = (
     ("card", "card_type", "card_provider", "card_id"),
@@ -87,32 +84,6 @@ def all_members(silver: DataFrame) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def number_in_order(df: DataFrame, order_col: str, key_col: str, offset: int = 0,
-                    single_task_rows: int = SINGLE_TASK_ROWS) -> DataFrame:
-    """Add ``key_col`` = offset + 1, 2, ... N in ascending (byte) order of ``order_col``.
-
-    Up to ``single_task_rows`` rows are numbered by one window. Beyond that the
-    rows are range-partitioned and sorted, numbered within each partition, and
-    shifted by the sizes of the partitions before them.
-    """
-    n = df.count()
-    if n <= single_task_rows:
-        return df.withColumn(key_col, (F.row_number().over(Window.orderBy(order_col)) + F.lit(offset)).cast("long"))
-    parts = n // single_task_rows + 1
-    ranged = (df.repartitionByRange(parts, F.col(order_col).asc())
-              .sortWithinPartitions(order_col)
-              .withColumn("_pid", F.spark_partition_id())
-              .withColumn("_mid", F.monotonically_increasing_id())
-              .checkpoint())
-    sizes = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first"))
-    before = F.coalesce(F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    sizes = sizes.withColumn("_before", before)
-    # ``sizes`` has one row per partition, so it is small by construction.
-    return (ranged.join(F.broadcast(sizes), "_pid")
-            .withColumn(key_col, (F.col("_mid") - F.col("_first") + 1 + F.col("_before") + F.lit(offset)).cast("long"))
-            .drop("_pid", "_mid", "_n", "_first", "_before"))
-
-
 def rebuild_dimension(names: DataFrame, name_col: str, key_col: str, key_type: str = "int",
                       single_task_rows: int = SINGLE_TASK_ROWS) -> DataFrame:
     """Fresh numbering 1..N of distinct names: (key, name)."""

@@ -9,7 +9,7 @@ are computed in decimals and rounded half up.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -17,6 +17,7 @@ from txlake.config import FAIL_LABELS, IN_PROGRESS_LABELS, SUCCESS_LABELS
 from txlake.functions.keys import mean, percent
 from txlake.operators.cleaning import debt_magnitude
 from txlake.operators.facts import BROADCAST_ROWS, sized_broadcast
+from txlake.operators.ordering import SINGLE_TASK_ROWS, rank_desc
 
 TOTAL = T.DecimalType(28, 2)
 
@@ -147,24 +148,26 @@ def mart_weekend_vs_weekday(star: DataFrame) -> DataFrame:
                       percent(F.col("fail_count"), F.col("txn_count")).alias("fail_rate_pct"))
 
 
-def mart_top_cities(star: DataFrame) -> DataFrame:
+def mart_top_cities(star: DataFrame, single_task_rows: int = SINGLE_TASK_ROWS) -> DataFrame:
     """Every city ranked by volume and by unrounded failure rate (ties share a rank).
 
-    The ranking window runs over the aggregated rows, one per city.
+    Ranks run over the aggregated rows (one per city), through the size-checked ``rank_desc``.
     """
     o = _outcomes(F.col("status_label"))
     agg = star.groupBy("city_name").agg(
         F.count(F.lit(1)).alias("total_txns"), F.sum("amount").cast(TOTAL).alias("total_volume"),
         o["success_count"].alias("success_count"), o["fail_count"].alias("fail_count"))
     fail_rate = F.try_divide(F.col("fail_count").cast(T.DecimalType(20, 0)), F.col("total_txns").cast(T.DecimalType(20, 0)))
-    return agg.select(
+    agg = agg.withColumn("_fail_rate", fail_rate).checkpoint()
+    ranked = rank_desc(rank_desc(agg, "total_txns", "rank_by_volume", single_task_rows),
+                       "_fail_rate", "rank_by_fail_rate", single_task_rows)
+    return ranked.select(
         "city_name", "total_txns", "total_volume",
         mean(F.col("total_volume"), F.col("total_txns"), 2).alias("avg_amount"),
         "success_count", "fail_count",
         percent(F.col("fail_count"), F.col("total_txns")).alias("fail_rate_pct"),
         percent(F.col("success_count"), F.col("total_txns")).alias("success_rate_pct"),
-        F.rank().over(Window.orderBy(F.col("total_txns").desc())).alias("rank_by_volume"),
-        F.rank().over(Window.orderBy(fail_rate.desc())).alias("rank_by_fail_rate"))
+        "rank_by_volume", "rank_by_fail_rate")
 
 
 def star_top_groups(star: DataFrame, n: int = 20) -> DataFrame:

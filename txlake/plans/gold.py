@@ -66,11 +66,19 @@ def upsert_label_dims(silver: DataFrame, wh: Warehouse) -> dict[str, bool]:
             for dim, label, name, key in LABEL_DIMENSIONS}
 
 
-def checked_fact(silver: DataFrame, dims: dict[str, DataFrame], wh: Warehouse) -> tuple[DataFrame, DataFrame]:
-    """Gate, then write the fact; returns it with its NULL-key report."""
+def checked_fact(silver: DataFrame, dims: dict[str, DataFrame], wh: Warehouse,
+                 silver_keys_unique: bool = False) -> tuple[DataFrame, DataFrame]:
+    """Gate, then write the fact; returns it with its NULL-key report.
+
+    Left joins never drop rows, so equal row counts mean no join fanned out.
+    When silver's keys are unique by construction (the collapsing build),
+    parity therefore already proves the fact's keys unique, and the shuffle
+    of every key is skipped.
+    """
     fact = build_fact(silver, dims)
     row_parity(silver.count(), fact.count(), ("silver", "fact"))
-    assert_unique(fact.select("transaction_key"), "transaction_key", "the fact")
+    if not silver_keys_unique:
+        assert_unique(fact.select("transaction_key"), "transaction_key", "the fact")
     stored = wh.overwrite(fact, FACT_TABLE)
     return stored, null_key_report(stored, FOREIGN_KEYS)
 
@@ -91,7 +99,7 @@ def build_star(spark: SparkSession, tables_dir: str, wh: Warehouse | None = None
         dims.update({dim: wh.read(DIM_TABLES[dim]) for dim, _, _, _ in LABEL_DIMENSIONS})
     else:
         dims.update(rebuild_label_dims(silver, wh))
-    fact, nulls = checked_fact(silver, dims, wh)
+    fact, nulls = checked_fact(silver, dims, wh, silver_keys_unique=True)
     counts = wh.row_counts([*DIM_TABLES.values(), FACT_TABLE])
     return Star(silver, dims, fact, wh, {"null_keys": nulls, "row_counts": counts})
 

@@ -17,9 +17,8 @@ from pyspark.sql import functions as F
 
 from txlake.config import AMOUNT_CEILING, FEEDS, FeedSpec
 from txlake.operators.conform import conform_silver, to_reject_shape
-from txlake.operators.validation import (GateError, duplicate_keys, key_cardinality, reason_counts,
-                                         reconcile_sources)
-from txlake.plans.feeds import flagged_rows, run_clock
+from txlake.operators.validation import GateError, key_cardinality, reason_counts
+from txlake.plans.feeds import flagged_rows, raw_union, run_clock
 from txlake.sources.tables import Warehouse
 
 SILVER_TABLE = "slv_transactions"
@@ -39,26 +38,49 @@ class SilverBuild:
 def build_silver(spark: SparkSession, tables_dir: str, wh: Warehouse, collapse: bool,
                  clock: dt.datetime | None = None, ceiling: Decimal = AMOUNT_CEILING,
                  feeds: tuple[FeedSpec, ...] = FEEDS) -> SilverBuild:
-    """Write silver and rejects; the strict variant raises ``GateError`` first on a repeated key."""
+    """Write silver and rejects; the strict variant raises ``GateError`` first on a repeated key.
+
+    Each write derives the feeds in its own scan stage (nothing is cached);
+    the reconciliation then reads only row counts: the feeds' Parquet footers
+    and the stored reject table.
+    """
     clock = clock or run_clock()
     flagged = flagged_rows(spark, tables_dir, clock, ceiling, feeds)
     clean = conform_silver(flagged.filter(F.col("reject_reason").isNull()))
-    rejected = to_reject_shape(flagged.filter(F.col("reject_reason").isNotNull()))
     if not collapse:
-        repeated = duplicate_keys(clean).count()
+        repeated = clean.groupBy("transaction_key").count().filter(F.col("count") > 1).count()
         if repeated:
             raise GateError(f"{repeated} transaction_key values repeat among clean rows; nothing was written")
         silver = wh.overwrite(clean, SILVER_TABLE)
     else:
         silver = wh.overwrite(clean.dropDuplicates(["transaction_key"]), SILVER_TABLE)
-    rejects = wh.overwrite(rejected, REJECT_TABLE)
-    reconciliation = reconcile_sources(flagged)
+    rejects = wh.overwrite(to_reject_shape(flagged.filter(F.col("reject_reason").isNotNull())), REJECT_TABLE)
+    reconciliation = reconcile_counts(feed_row_counts(spark, tables_dir, feeds), rejects).checkpoint()
     collapsed = 0
     if collapse:
         clean_total = reconciliation.filter(F.col("source_system") == "TOTAL").first()["clean_rows"]
         collapsed = clean_total - silver.count()
-    return SilverBuild(silver, rejects, reconciliation, reason_counts(rejects),
-                       key_cardinality(clean), collapsed)
+    cardinality = key_cardinality(silver if not collapse else clean)
+    return SilverBuild(silver, rejects, reconciliation, reason_counts(rejects), cardinality, collapsed)
+
+
+def feed_row_counts(spark: SparkSession, tables_dir: str, feeds: tuple[FeedSpec, ...] = FEEDS) -> DataFrame:
+    """Rows per source, from the feeds' Parquet footers: ``source_system``, ``bronze_rows``."""
+    return raw_union(spark, tables_dir, [], feeds).groupBy("source_system").agg(F.count(F.lit(1)).alias("bronze_rows"))
+
+
+def reconcile_counts(bronze: DataFrame, rejects: DataFrame, total_label: str = "TOTAL") -> DataFrame:
+    """Per source and in total: bronze, clean (= bronze - rejected) and rejected rows."""
+    rejected = rejects.groupBy("source_system").agg(F.count(F.lit(1)).alias("rejected_rows"))
+    per_source = (bronze.join(rejected, "source_system", "left")
+                  .select("source_system", "bronze_rows", F.coalesce("rejected_rows", F.lit(0)).alias("rejected_rows")))
+    agg = per_source.rollup("source_system").agg(F.sum("bronze_rows").alias("bronze_rows"),
+                                                  F.sum("rejected_rows").alias("rejected_rows"),
+                                                  F.grouping("source_system").alias("_total"))
+    return agg.select(F.when(F.col("_total") == 1, F.lit(total_label)).otherwise(F.col("source_system")).alias("source_system"),
+                      F.col("bronze_rows").cast("long").alias("bronze_rows"),
+                      (F.col("bronze_rows") - F.col("rejected_rows")).cast("long").alias("clean_rows"),
+                      F.col("rejected_rows").cast("long").alias("rejected_rows"))
 
 
 def silver_unify(spark: SparkSession, tables_dir: str) -> DataFrame:
