@@ -35,7 +35,7 @@ def test_collapsed_silver_reconciles(spark, scale_dir):
     for r in rec.values():
         assert r["clean_rows"] + r["rejected_rows"] == r["bronze_rows"]
     assert build.rejects.count() == rec["TOTAL"]["rejected_rows"]
-    assert build.silver.count() + build.collapsed_rows == rec["TOTAL"]["clean_rows"]
+    assert build.silver.count() + build.collapsed_rows() == rec["TOTAL"]["clean_rows"]
     assert build.silver.select("ingested_at").distinct().count() == 1
 
 

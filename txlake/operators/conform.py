@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -58,8 +58,8 @@ REJECT_SCHEMA = T.StructType([
 REJECT_COLUMNS = [f.name for f in REJECT_SCHEMA.fields]
 
 
-def conform_silver(derived: DataFrame) -> DataFrame:
-    """The 18 silver columns, in order and typed; optional columns a feed lacks are typed NULLs."""
+def conform_silver(derived: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """The 18 silver columns, in order and typed (plus ``keep``); optional columns a feed lacks are typed NULLs."""
     return derived.select(
         "transaction_key", "source_system", "id", "status", "card_type", "city",
         "transaction_date", "hour", "minute", "second", "amount", "is_debt",
@@ -67,7 +67,7 @@ def conform_silver(derived: DataFrame) -> DataFrame:
         F.col("discount_raw").cast(MONEY).alias("discount"),
         F.col("balance_before_raw").cast(MONEY).alias("balance_before"),
         parse_bool("is_weekend_raw").alias("is_weekend"),
-        "_source_file", "ingested_at",
+        "_source_file", "ingested_at", *keep,
     )
 
 
@@ -80,3 +80,28 @@ def to_reject_shape(rejected: DataFrame) -> DataFrame:
         F.col("discount_raw").alias("discount"), F.col("balance_before_raw").alias("balance_before"),
         F.col("is_weekend_raw").alias("is_weekend"),
     )
+
+
+def collapse_repeats(df: DataFrame, key: str = "transaction_key",
+                     prefer: tuple[Column | str, ...] = ("_source_file",)) -> DataFrame:
+    """One row per ``key``: the copy first in ``prefer`` order (deterministic).
+
+    Planned as a per-key ``row_number() = 1``: Spark limits each key to one row
+    on the map side before the shuffle, so a key repeated very often (even a
+    large share of all rows) is collapsed before it reaches a single task.
+    """
+    w = Window.partitionBy(key).orderBy(*[(F.col(c) if isinstance(c, str) else c).asc_nulls_last() for c in prefer])
+    return df.withColumn("_copy", F.row_number().over(w)).filter(F.col("_copy") == 1).drop("_copy")
+
+
+def collapsed_clean(flagged: DataFrame) -> DataFrame:
+    """Clean rows in silver's columns, one per content key (the first file's clean copy).
+
+    The reject filter is applied after the per-key window: Spark cannot push a
+    filter on a non-key column below a window, so each row is parsed once
+    instead of once for the filter and again for the columns. Rejected rows
+    (a few percent) ride along to the window and are dropped there.
+    """
+    shaped = conform_silver(flagged, keep=("reject_reason",))
+    one = collapse_repeats(shaped, prefer=(F.col("reject_reason").isNotNull(), "_source_file"))
+    return one.filter(F.col("reject_reason").isNull()).drop("reject_reason")

@@ -84,10 +84,15 @@ def all_members(silver: DataFrame) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+def member_counts(silver: DataFrame) -> dict[str, int]:
+    """Number of members of each label dimension, from one aggregation."""
+    return {r["dimension"]: r["n"] for r in all_members(silver).groupBy("dimension").agg(F.count(F.lit(1)).alias("n")).collect()}
+
+
 def rebuild_dimension(names: DataFrame, name_col: str, key_col: str, key_type: str = "int",
-                      single_task_rows: int = SINGLE_TASK_ROWS) -> DataFrame:
+                      single_task_rows: int = SINGLE_TASK_ROWS, rows: int | None = None) -> DataFrame:
     """Fresh numbering 1..N of distinct names: (key, name)."""
-    numbered = number_in_order(names, name_col, key_col, 0, single_task_rows)
+    numbered = number_in_order(names, name_col, key_col, 0, single_task_rows, rows)
     return numbered.select(F.col(key_col).cast(key_type).alias(key_col), name_col)
 
 

@@ -24,17 +24,23 @@ FACT_COLUMNS = ["transaction_key", "source_system", "source_id", "date_sk", "tim
                 "_source_file", "ingested_at"]
 
 
-def sized_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """``df`` marked for broadcast if it has at most ``max_rows`` rows, else unchanged."""
-    return F.broadcast(df) if df.count() <= max_rows else df
+def sized_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROWS, rows: int | None = None) -> DataFrame:
+    """``df`` marked for broadcast if it has at most ``max_rows`` rows, else unchanged.
 
+    ``rows`` is the row count when the caller already knows it (it is counted otherwise).
+    """
+    n = df.count() if rows is None else rows
+    return F.broadcast(df) if n <= max_rows else df
 
-def lookup_label_keys(silver: DataFrame, dims: dict[str, DataFrame], max_broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
+
+def lookup_label_keys(silver: DataFrame, dims: dict[str, DataFrame], max_broadcast_rows: int = BROADCAST_ROWS,
+                      dim_rows: dict[str, int] | None = None) -> DataFrame:
     """Left-join silver to the card, location and status dimensions; a miss keeps the row with a NULL key."""
     out = silver
+    dim_rows = dim_rows or {}
     for dim, label, name, key in LABEL_DIMENSIONS:
         d = sized_broadcast(dims[dim].select(F.col(name).alias(f"_{dim}_name"), F.col(key).cast("int").alias(key)),
-                            max_broadcast_rows)
+                            max_broadcast_rows, dim_rows.get(dim))
         out = out.join(d, F.trim(out[label]) == d[f"_{dim}_name"], "left").drop(f"_{dim}_name")
     return out
 
@@ -43,10 +49,11 @@ def clock_key(hour, minute):
     return F.when(hour.isNotNull() & minute.isNotNull(), hour * 100 + minute)
 
 
-def build_fact(silver: DataFrame, dims: dict[str, DataFrame], max_broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
+def build_fact(silver: DataFrame, dims: dict[str, DataFrame], max_broadcast_rows: int = BROADCAST_ROWS,
+               dim_rows: dict[str, int] | None = None) -> DataFrame:
     """One fact row per silver row: five keys, measures with 0.00 for missing optional money, calendar weekend flag."""
     zero = F.lit(0).cast(MONEY)
-    keyed = lookup_label_keys(silver, dims, max_broadcast_rows)
+    keyed = lookup_label_keys(silver, dims, max_broadcast_rows, dim_rows)
     return keyed.select(
         "transaction_key", "source_system", F.col("id").alias("source_id"),
         date_key(F.col("transaction_date")).alias("date_sk"),

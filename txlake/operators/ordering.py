@@ -30,9 +30,12 @@ def _ranged(df: DataFrame, order: Column, n: int, single_task_rows: int) -> tupl
 
 
 def number_in_order(df: DataFrame, order_col: str, key_col: str, offset: int = 0,
-                    single_task_rows: int = SINGLE_TASK_ROWS) -> DataFrame:
-    """Add ``key_col`` = offset + 1, 2, ... N in ascending (byte) order of ``order_col`` (distinct values)."""
-    n = df.count()
+                    single_task_rows: int = SINGLE_TASK_ROWS, rows: int | None = None) -> DataFrame:
+    """Add ``key_col`` = offset + 1, 2, ... N in ascending (byte) order of ``order_col`` (distinct values).
+
+    ``rows`` is the row count when the caller already knows it (it is counted otherwise).
+    """
+    n = df.count() if rows is None else rows
     if n <= single_task_rows:
         return df.withColumn(key_col, (F.row_number().over(Window.orderBy(order_col)) + F.lit(offset)).cast("long"))
     ranged, sizes = _ranged(df, F.col(order_col).asc(), n, single_task_rows)
@@ -41,9 +44,10 @@ def number_in_order(df: DataFrame, order_col: str, key_col: str, offset: int = 0
             .drop("_pid", "_mid", "_n", "_first", "_before"))
 
 
-def rank_desc(df: DataFrame, value: str, rank_col: str, single_task_rows: int = SINGLE_TASK_ROWS) -> DataFrame:
+def rank_desc(df: DataFrame, value: str, rank_col: str, single_task_rows: int = SINGLE_TASK_ROWS,
+              rows: int | None = None) -> DataFrame:
     """Add ``rank_col``: 1 + the number of rows with a larger ``value`` (ties share a rank, the next skips)."""
-    n = df.count()
+    n = df.count() if rows is None else rows
     order = F.col(value).desc()
     if n <= single_task_rows:
         return df.withColumn(rank_col, F.rank().over(Window.orderBy(order)))

@@ -79,8 +79,9 @@ def segment_avg_debt(silver: DataFrame, city: str, statuses: tuple[str, ...]) ->
 # ---------------------------------------------------------------- star and marts
 
 def star_join(fact: DataFrame, dims: dict[str, DataFrame], names: list[str],
-              max_broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
+              max_broadcast_rows: int = BROADCAST_ROWS, dim_rows: dict[str, int] | None = None) -> DataFrame:
     """Inner-join the fact to the named dimensions on their keys; a NULL key drops the row."""
+    dim_rows = dim_rows or {}
     keys = {"date": "date_sk", "time": "time_id", "card": "card_id", "location": "location_id", "status": "status_id"}
     out = fact
     for name in names:
@@ -91,7 +92,7 @@ def star_join(fact: DataFrame, dims: dict[str, DataFrame], names: list[str],
         elif name == "date":
             dim = dim.select("date_sk", "full_date", "year", "month_name", "day_name",
                              F.col("is_weekend").alias("calendar_weekend"))
-        out = out.join(sized_broadcast(dim, max_broadcast_rows), key, "inner")
+        out = out.join(sized_broadcast(dim, max_broadcast_rows, dim_rows.get(name)), key, "inner")
     return out
 
 
@@ -158,9 +159,10 @@ def mart_top_cities(star: DataFrame, single_task_rows: int = SINGLE_TASK_ROWS) -
         F.count(F.lit(1)).alias("total_txns"), F.sum("amount").cast(TOTAL).alias("total_volume"),
         o["success_count"].alias("success_count"), o["fail_count"].alias("fail_count"))
     fail_rate = F.try_divide(F.col("fail_count").cast(T.DecimalType(20, 0)), F.col("total_txns").cast(T.DecimalType(20, 0)))
-    agg = agg.withColumn("_fail_rate", fail_rate).checkpoint()
-    ranked = rank_desc(rank_desc(agg, "total_txns", "rank_by_volume", single_task_rows),
-                       "_fail_rate", "rank_by_fail_rate", single_task_rows)
+    agg = agg.withColumn("_fail_rate", fail_rate)
+    n = agg.count()
+    ranked = rank_desc(rank_desc(agg, "total_txns", "rank_by_volume", single_task_rows, n),
+                       "_fail_rate", "rank_by_fail_rate", single_task_rows, n)
     return ranked.select(
         "city_name", "total_txns", "total_volume",
         mean(F.col("total_volume"), F.col("total_txns"), 2).alias("avg_amount"),

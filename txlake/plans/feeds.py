@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from txlake.config import AMOUNT_CEILING, FEEDS, FeedSpec
 from txlake.operators.cleaning import derive, stage_feed
-from txlake.operators.conform import conform_silver
+from txlake.operators.conform import collapsed_clean, conform_silver
 from txlake.operators.validation import flag_rejects, reject_rules
 from txlake.sources.feeds import read_feeds
 
@@ -59,8 +59,9 @@ def clean_rows(spark: SparkSession, tables_dir: str, clock: dt.datetime | None =
 
 def collapsed_silver(spark: SparkSession, tables_dir: str, clock: dt.datetime | None = None,
                      ceiling: Decimal = AMOUNT_CEILING, feeds: tuple[FeedSpec, ...] = FEEDS) -> DataFrame:
-    """Clean rows, one per ``transaction_key`` (copies share every keyed column; any copy survives).
+    """Clean rows, one per ``transaction_key`` (copies share every keyed column; the first file's copy survives).
 
-    One hash shuffle on the key; SHA-256 keys spread evenly over partitions.
+    One hash shuffle on the key, after a map-side limit of one row per key;
+    SHA-256 keys spread evenly over partitions.
     """
-    return clean_rows(spark, tables_dir, clock, ceiling, feeds).dropDuplicates(["transaction_key"])
+    return collapsed_clean(flagged_rows(spark, tables_dir, clock, ceiling, feeds))

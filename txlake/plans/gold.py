@@ -14,8 +14,9 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from txlake.config import CALENDAR_END, CALENDAR_START
 from txlake.operators.dimensions import (LABEL_DIMENSIONS, calendar_dimension, clock_dimension, dimension_rows,
-                                         members, rebuild_dimension, upsert_dimension)
+                                         member_counts, members, rebuild_dimension, upsert_dimension)
 from txlake.operators.facts import build_fact
 from txlake.operators.validation import assert_unique, null_key_report, row_parity
 from txlake.plans import sqlbase as q
@@ -37,6 +38,10 @@ class Star:
     fact: DataFrame
     warehouse: Warehouse
     reports: dict[str, DataFrame] = field(default_factory=dict)
+    dim_rows: dict[str, int] = field(default_factory=dict)
+
+
+CALENDAR_ROWS = {"date": (CALENDAR_END - CALENDAR_START).days + 1, "time": 24 * 60}
 
 
 def write_calendar_dims(spark: SparkSession, wh: Warehouse) -> dict[str, DataFrame]:
@@ -44,11 +49,13 @@ def write_calendar_dims(spark: SparkSession, wh: Warehouse) -> dict[str, DataFra
             "time": wh.overwrite(clock_dimension(spark), DIM_TABLES["time"])}
 
 
-def rebuild_label_dims(silver: DataFrame, wh: Warehouse) -> dict[str, DataFrame]:
+def rebuild_label_dims(silver: DataFrame, wh: Warehouse, counts: dict[str, int] | None = None) -> dict[str, DataFrame]:
     """Fresh build: members numbered 1..N in byte order, each dimension replaced whole."""
+    counts = counts if counts is not None else member_counts(silver)
     out = {}
     for dim, label, name, key in LABEL_DIMENSIONS:
-        out[dim] = wh.overwrite(rebuild_dimension(members(silver, label, name), name, key), DIM_TABLES[dim])
+        numbered = rebuild_dimension(members(silver, label, name), name, key, rows=counts.get(dim, 0))
+        out[dim] = wh.overwrite(numbered, DIM_TABLES[dim])
     return out
 
 
@@ -67,7 +74,7 @@ def upsert_label_dims(silver: DataFrame, wh: Warehouse) -> dict[str, bool]:
 
 
 def checked_fact(silver: DataFrame, dims: dict[str, DataFrame], wh: Warehouse,
-                 silver_keys_unique: bool = False) -> tuple[DataFrame, DataFrame]:
+                 silver_keys_unique: bool = False, dim_rows: dict[str, int] | None = None) -> tuple[DataFrame, DataFrame]:
     """Gate, then write the fact; returns it with its NULL-key report.
 
     Left joins never drop rows, so equal row counts mean no join fanned out.
@@ -75,7 +82,7 @@ def checked_fact(silver: DataFrame, dims: dict[str, DataFrame], wh: Warehouse,
     parity therefore already proves the fact's keys unique, and the shuffle
     of every key is skipped.
     """
-    fact = build_fact(silver, dims)
+    fact = build_fact(silver, dims, dim_rows=dim_rows)
     row_parity(silver.count(), fact.count(), ("silver", "fact"))
     if not silver_keys_unique:
         assert_unique(fact.select("transaction_key"), "transaction_key", "the fact")
@@ -93,15 +100,19 @@ def build_star(spark: SparkSession, tables_dir: str, wh: Warehouse | None = None
     wh = wh or Warehouse.for_run(spark, "gold")
     silver = build_silver(spark, tables_dir, wh, collapse=True, clock=clock).silver
     dims = write_calendar_dims(spark, wh)
+    rows = dict(CALENDAR_ROWS)
     if prior_dims:
         seed_prior_dims(spark, tables_dir, wh)
         upsert_label_dims(silver, wh)
         dims.update({dim: wh.read(DIM_TABLES[dim]) for dim, _, _, _ in LABEL_DIMENSIONS})
+        rows.update(wh.read_counts({dim: DIM_TABLES[dim] for dim, _, _, _ in LABEL_DIMENSIONS}))
     else:
-        dims.update(rebuild_label_dims(silver, wh))
-    fact, nulls = checked_fact(silver, dims, wh, silver_keys_unique=True)
+        counts = member_counts(silver)
+        dims.update(rebuild_label_dims(silver, wh, counts))
+        rows.update({dim: counts.get(dim, 0) for dim, _, _, _ in LABEL_DIMENSIONS})
+    fact, nulls = checked_fact(silver, dims, wh, silver_keys_unique=True, dim_rows=rows)
     counts = wh.row_counts([*DIM_TABLES.values(), FACT_TABLE])
-    return Star(silver, dims, fact, wh, {"null_keys": nulls, "row_counts": counts})
+    return Star(silver, dims, fact, wh, {"null_keys": nulls, "row_counts": counts}, rows)
 
 
 def gold_star_build(spark: SparkSession, tables_dir: str) -> DataFrame:

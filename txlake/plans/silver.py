@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txlake.config import AMOUNT_CEILING, FEEDS, FeedSpec
-from txlake.operators.conform import conform_silver, to_reject_shape
+from txlake.operators.conform import collapsed_clean, conform_silver, to_reject_shape
 from txlake.operators.validation import GateError, key_cardinality, reason_counts
 from txlake.plans.feeds import flagged_rows, raw_union, run_clock
 from txlake.sources.tables import Warehouse
@@ -27,12 +27,18 @@ REJECT_TABLE = "slv_transactions_rejected"
 
 @dataclass
 class SilverBuild:
+    """The stored silver and reject tables, and the build's reports (computed when read)."""
+
     silver: DataFrame
     rejects: DataFrame
     reconciliation: DataFrame
     reasons: DataFrame
     cardinality: DataFrame
-    collapsed_rows: int = 0
+
+    def collapsed_rows(self) -> int:
+        """Clean rows that collapsed into another row with the same key (0 for the strict build)."""
+        clean_total = self.reconciliation.filter(F.col("source_system") == "TOTAL").first()["clean_rows"]
+        return clean_total - self.silver.count()
 
 
 def build_silver(spark: SparkSession, tables_dir: str, wh: Warehouse, collapse: bool,
@@ -53,15 +59,11 @@ def build_silver(spark: SparkSession, tables_dir: str, wh: Warehouse, collapse:
             raise GateError(f"{repeated} transaction_key values repeat among clean rows; nothing was written")
         silver = wh.overwrite(clean, SILVER_TABLE)
     else:
-        silver = wh.overwrite(clean.dropDuplicates(["transaction_key"]), SILVER_TABLE)
+        silver = wh.overwrite(collapsed_clean(flagged), SILVER_TABLE)
     rejects = wh.overwrite(to_reject_shape(flagged.filter(F.col("reject_reason").isNotNull())), REJECT_TABLE)
-    reconciliation = reconcile_counts(feed_row_counts(spark, tables_dir, feeds), rejects).checkpoint()
-    collapsed = 0
-    if collapse:
-        clean_total = reconciliation.filter(F.col("source_system") == "TOTAL").first()["clean_rows"]
-        collapsed = clean_total - silver.count()
+    reconciliation = reconcile_counts(feed_row_counts(spark, tables_dir, feeds), rejects)
     cardinality = key_cardinality(silver if not collapse else clean)
-    return SilverBuild(silver, rejects, reconciliation, reason_counts(rejects), cardinality, collapsed)
+    return SilverBuild(silver, rejects, reconciliation, reason_counts(rejects), cardinality)
 
 
 def feed_row_counts(spark: SparkSession, tables_dir: str, feeds: tuple[FeedSpec, ...] = FEEDS) -> DataFrame:
