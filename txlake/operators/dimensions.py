@@ -13,12 +13,11 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from txlake.config import CALENDAR_END, CALENDAR_START, WEEKEND_DAYS
 from txlake.functions.keys import name_hash
 from txlake.operators.ordering import SINGLE_TASK_ROWS, number_in_order
-from txlake.sources.tables import Warehouse
+from txlake.sources.tables import Warehouse, shared_dir
 
 # The label dimensions: name, silver label column, member column, key column.
 LABEL_DIMENSIONS = (
@@ -117,6 +116,7 @@ def upsert_dimension(wh: Warehouse, table: str, names: DataFrame, name_col: str,
     else:
         fresh, top = names, 0
     # The new rows are computed from the table they are appended to: pin them first.
+    shared_dir(wh.spark)
     fresh = fresh.checkpoint()
     if fresh.isEmpty():
         return False

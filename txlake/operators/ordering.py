@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from txlake.sources.tables import shared_dir
+
 # Rows a single task may order; beyond this, range partitions with offsets.
 SINGLE_TASK_ROWS = 2_000_000
 
@@ -19,6 +21,7 @@ SINGLE_TASK_ROWS = 2_000_000
 def _ranged(df: DataFrame, order: Column, n: int, single_task_rows: int) -> tuple[DataFrame, DataFrame]:
     """Rows range-partitioned and sorted by ``order``, tagged with partition id and position; and partition offsets."""
     parts = n // single_task_rows + 1
+    shared_dir(df.sparkSession)
     ranged = (df.repartitionByRange(parts, order).sortWithinPartitions(order)
               .withColumn("_pid", F.spark_partition_id())
               .withColumn("_mid", F.monotonically_increasing_id())

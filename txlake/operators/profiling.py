@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from txlake.config import MONEY
+from txlake.functions.keys import percent
 from txlake.operators.validation import REJECT_REASONS
 
 
@@ -131,3 +132,30 @@ def outside_allowlist(counts: DataFrame, value: str, allowed: tuple[str, ...]) -
 
 def union_all(frames: list[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
+
+
+def utc_date(ts: Column) -> Column:
+    """The UTC calendar date of an instant, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
+
+
+def late_arrivals(flagged: DataFrame, late_days: int = 30) -> DataFrame:
+    """Per source and export file: rows, rows with a parsed date, rows dated more than ``late_days``
+    before the file's landing date (UTC), rows dated after it, and the largest lag in days."""
+    landed = utc_date(F.col("bronze_ingested_at"))
+    lag = F.datediff(landed, F.col("transaction_date"))
+    return flagged.groupBy("source_system", "_source_file").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count("transaction_date").alias("dated_rows"),
+        F.count_if(lag > late_days).alias("late_rows"),
+        F.count_if(lag < 0).alias("future_rows"),
+        F.max(lag).alias("max_lag_days"))
+
+
+def reject_rate_by_label(flagged: DataFrame, columns: tuple[str, ...] = ("card_type", "city")) -> DataFrame:
+    """Per cleaned value of each column: rows, rejected rows and the rejected share in percent."""
+    args = ", ".join(f"'{c}', `{c}`" for c in columns)
+    stacked = flagged.select("reject_reason", F.expr(f"stack({len(columns)}, {args}) as (dimension, value)"))
+    agg = stacked.groupBy("dimension", "value").agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if(F.col("reject_reason").isNotNull()).alias("rejected_rows"))
+    return agg.withColumn("reject_rate_pct", percent(F.col("rejected_rows"), F.col("rows")))

@@ -13,6 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txlake.config import AMOUNT_CEILING
+
+# Days a transaction may predate its export file before it counts as a late arrival.
+LATE_DAYS = 30
 from txlake.functions.parsing import parse_amount
 from txlake.operators import profiling, validation
 from txlake.operators.cleaning import transaction_key
@@ -81,10 +84,24 @@ def reject_trend_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def source_lineage(spark: SparkSession, tables_dir: str, clock: dt.datetime | None = None) -> DataFrame:
-    """Rows per source and export file, all stamped with the run's load time."""
-    rows = derived_rows(spark, tables_dir, clock or run_clock())
-    return rows.groupBy("source_system", "_source_file").agg(
-        F.count(F.lit(1)).alias("rows"), F.first("ingested_at").alias("ingested_at"))
+    """Rows per source and export file, all stamped with the run's one load time."""
+    load_time = F.lit(clock or run_clock()).cast("timestamp")
+    rows = raw_union(spark, tables_dir, ["_source_file"])
+    return rows.groupBy("source_system", "_source_file").agg(F.count(F.lit(1)).alias("rows")).withColumn(
+        "ingested_at", load_time)
+
+
+def late_arrivals_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per export file: rows dated more than 30 days before the file landed, or after it.
+
+    Sizes the lateness the incremental job must accept and points at stale or mis-dated exports.
+    """
+    return profiling.late_arrivals(flagged_rows(spark, tables_dir), LATE_DAYS)
+
+
+def reject_rate_by_label(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of quarantined rows per cleaned card scheme and city, to spot a sender variant that drives rejects."""
+    return profiling.reject_rate_by_label(flagged_rows(spark, tables_dir))
 
 
 def content_hash_key(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -145,3 +162,19 @@ FROM flagged_rows GROUP BY source_system, _source_file"""
 
 CONTENT_KEY_COUNTS_SQL = f"""{q.FEED_CTES}
 SELECT transaction_key, source_system, count(*) AS rows FROM flagged_rows GROUP BY transaction_key, source_system"""
+
+LATE_ARRIVALS_SQL = f"""{q.FEED_CTES}
+SELECT source_system, _source_file, count(*) AS rows, count(transaction_date) AS dated_rows,
+       count(CASE WHEN date_diff('day', transaction_date, landed) > {LATE_DAYS} THEN 1 END) AS late_rows,
+       count(CASE WHEN date_diff('day', transaction_date, landed) < 0 THEN 1 END) AS future_rows,
+       CAST(max(date_diff('day', transaction_date, landed)) AS INTEGER) AS max_lag_days
+FROM (SELECT *, CAST(timezone('UTC', ingested_at) AS DATE) AS landed FROM flagged_rows)
+GROUP BY source_system, _source_file"""
+
+REJECT_RATE_BY_LABEL_SQL = f"""{q.FEED_CTES}
+SELECT 'card_type' AS dimension, card_type AS value, count(*) AS rows,
+       count(reject_reason) AS rejected_rows, {q.pct('count(reject_reason)', 'count(*)')} AS reject_rate_pct
+FROM flagged_rows GROUP BY card_type
+UNION ALL
+SELECT 'city', city, count(*), count(reject_reason), {q.pct('count(reject_reason)', 'count(*)')}
+FROM flagged_rows GROUP BY city"""

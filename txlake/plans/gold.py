@@ -12,7 +12,6 @@ import datetime as dt
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from txlake.config import CALENDAR_END, CALENDAR_START
 from txlake.operators.dimensions import (LABEL_DIMENSIONS, calendar_dimension, clock_dimension, dimension_rows,

@@ -10,7 +10,7 @@ from txlake.operators.facts import build_fact, build_fact_with_surrogate
 from txlake.plans import sqlbase as q
 from txlake.plans.feeds import collapsed_silver
 from txlake.plans.gold import PRIOR_TABLES
-from txlake.sources.tables import TableDir
+from txlake.sources.tables import TableDir, shared_dir
 
 TEHRAN, SUCCESS, FAIL = "Tehran", "Success", "Fail"
 
@@ -54,6 +54,7 @@ def dim_members(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def dim_rebuild(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Members numbered 1..N per dimension in byte order of name."""
+    shared_dir(spark)
     silver = collapsed_silver(spark, tables_dir).checkpoint()
     dims = {dim: dimensions.rebuild_dimension(dimensions.members(silver, label, name), name, key)
             for dim, label, name, key in dimensions.LABEL_DIMENSIONS}
@@ -80,6 +81,8 @@ def near_duplicate_dimension_values(spark: SparkSession, tables_dir: str) -> Dat
 
 
 def _silver_and_dims(spark: SparkSession, tables_dir: str):
+    """Collapsed silver and its rebuilt dimensions, pinned in the shared checkpoint folder."""
+    shared_dir(spark)
     silver = collapsed_silver(spark, tables_dir).checkpoint()
     dims = {dim: dimensions.rebuild_dimension(dimensions.members(silver, label, name), name, key).checkpoint()
             for dim, label, name, key in dimensions.LABEL_DIMENSIONS}

@@ -113,16 +113,17 @@ feed_rows AS (
   SELECT 'trx_10k' AS source_system, status AS status_raw, "time" AS time_raw, card_type AS card_type_raw,
          city AS city_raw, amount AS amount_raw, CAST(id AS VARCHAR) AS id_raw, id AS id_int, _source_file,
          CAST(NULL AS INTEGER) AS field, CAST(NULL AS INTEGER) AS discount_raw,
-         CAST(NULL AS INTEGER) AS balance_before_raw, CAST(NULL AS VARCHAR) AS is_weekend_raw FROM brz_txn_main
+         CAST(NULL AS INTEGER) AS balance_before_raw, CAST(NULL AS VARCHAR) AS is_weekend_raw, ingested_at
+  FROM brz_txn_main
   UNION ALL
   SELECT 'trx_99', status, "time", card_type, city, amount, CAST(id AS VARCHAR), id, _source_file,
-         NULL, NULL, NULL, NULL FROM brz_txn_minute_first
+         NULL, NULL, NULL, NULL, ingested_at FROM brz_txn_minute_first
   UNION ALL
   SELECT 'trx_extra_10k', status, "time", card_type, city, amount, id, NULL, _source_file,
-         field, discount, balance_before, is_weekend FROM brz_txn_extra
+         field, discount, balance_before, is_weekend, ingested_at FROM brz_txn_extra
   UNION ALL
   SELECT 'trx_small', status, "time", card_type, city, amount, id, NULL, _source_file,
-         NULL, NULL, NULL, NULL FROM brz_txn_small
+         NULL, NULL, NULL, NULL, ingested_at FROM brz_txn_small
 )"""
 
 PARSED_ROWS = f"""
