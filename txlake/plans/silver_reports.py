@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from txlake.operators import dimensions, profiling, reports
 from txlake.operators.facts import build_fact, build_fact_with_surrogate
 from txlake.plans import sqlbase as q
-from txlake.plans.feeds import collapsed_silver
+from txlake.plans.feeds import clean_rows, collapsed_silver
 from txlake.plans.gold import PRIOR_TABLES
 from txlake.sources.tables import TableDir, shared_dir
 
@@ -48,22 +48,32 @@ def filter_by_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rows.select("transaction_key", "source_system", "city", "status", "amount")
 
 
+def member_source(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows whose labels make up the dimensions.
+
+    Copies that share a content key share every label, so collapsed silver and
+    the clean rows hold the same label set; reading clean rows skips the
+    collapsing shuffle, and each member list is one distinct aggregation.
+    """
+    return clean_rows(spark, tables_dir)
+
+
 def dim_members(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return dimensions.all_members(collapsed_silver(spark, tables_dir))
+    return dimensions.all_members(member_source(spark, tables_dir))
 
 
 def dim_rebuild(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Members numbered 1..N per dimension in byte order of name."""
-    shared_dir(spark)
-    silver = collapsed_silver(spark, tables_dir).checkpoint()
-    dims = {dim: dimensions.rebuild_dimension(dimensions.members(silver, label, name), name, key)
+    rows = member_source(spark, tables_dir)
+    counts = dimensions.member_counts(rows)
+    dims = {dim: dimensions.rebuild_dimension(dimensions.members(rows, label, name), name, key, rows=counts.get(dim, 0))
             for dim, label, name, key in dimensions.LABEL_DIMENSIONS}
     return dimensions.dimension_rows(dims, "int")
 
 
 def dim_new_members(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Members found in silver that the earlier load's dimensions lack."""
-    silver = collapsed_silver(spark, tables_dir)
+    silver = member_source(spark, tables_dir)
     tables = TableDir(spark, tables_dir)
     parts = []
     for dim, label, name, _ in dimensions.LABEL_DIMENSIONS:
@@ -73,11 +83,11 @@ def dim_new_members(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def hashed_dimension_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return dimensions.hashed_members(dimensions.all_members(collapsed_silver(spark, tables_dir)))
+    return dimensions.hashed_members(dimensions.all_members(member_source(spark, tables_dir)))
 
 
 def near_duplicate_dimension_values(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return profiling.near_duplicates(dimensions.all_members(collapsed_silver(spark, tables_dir)))
+    return profiling.near_duplicates(dimensions.all_members(member_source(spark, tables_dir)))
 
 
 def _silver_and_dims(spark: SparkSession, tables_dir: str):
