@@ -9,6 +9,7 @@ foreign keys are reported, never fatal.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,7 @@ from txlake.operators.dimensions import (LABEL_DIMENSIONS, calendar_dimension, c
 from txlake.operators.facts import build_fact
 from txlake.operators.validation import assert_unique, null_key_report, row_parity
 from txlake.plans import sqlbase as q
+from txlake.plans.concurrent import run_together
 from txlake.plans.silver import build_silver
 from txlake.sources.tables import TableDir, Warehouse
 
@@ -43,19 +45,25 @@ class Star:
 CALENDAR_ROWS = {"date": (CALENDAR_END - CALENDAR_START).days + 1, "time": 24 * 60}
 
 
+def calendar_dim_jobs(spark: SparkSession, wh: Warehouse) -> dict[str, Callable[[], DataFrame]]:
+    return {"date": lambda: wh.overwrite(calendar_dimension(spark), DIM_TABLES["date"]),
+            "time": lambda: wh.overwrite(clock_dimension(spark), DIM_TABLES["time"])}
+
+
 def write_calendar_dims(spark: SparkSession, wh: Warehouse) -> dict[str, DataFrame]:
-    return {"date": wh.overwrite(calendar_dimension(spark), DIM_TABLES["date"]),
-            "time": wh.overwrite(clock_dimension(spark), DIM_TABLES["time"])}
+    return run_together(calendar_dim_jobs(spark, wh))
 
 
-def rebuild_label_dims(silver: DataFrame, wh: Warehouse, counts: dict[str, int] | None = None) -> dict[str, DataFrame]:
+def label_dim_jobs(silver: DataFrame, wh: Warehouse, counts: dict[str, int]) -> dict[str, Callable[[], DataFrame]]:
     """Fresh build: members numbered 1..N in byte order, each dimension replaced whole."""
-    counts = counts if counts is not None else member_counts(silver)
-    out = {}
-    for dim, label, name, key in LABEL_DIMENSIONS:
+    def job(dim: str, label: str, name: str, key: str) -> Callable[[], DataFrame]:
         numbered = rebuild_dimension(members(silver, label, name), name, key, rows=counts.get(dim, 0))
-        out[dim] = wh.overwrite(numbered, DIM_TABLES[dim])
-    return out
+        return lambda: wh.overwrite(numbered, DIM_TABLES[dim])
+    return {dim: job(dim, label, name, key) for dim, label, name, key in LABEL_DIMENSIONS}
+
+
+def rebuild_label_dims(silver: DataFrame, wh: Warehouse, counts: dict[str, int] | None = None) -> dict[str, DataFrame]:
+    return run_together(label_dim_jobs(silver, wh, counts if counts is not None else member_counts(silver)))
 
 
 def seed_prior_dims(spark: SparkSession, tables_dir: str, wh: Warehouse) -> None:
@@ -98,16 +106,16 @@ def build_star(spark: SparkSession, tables_dir: str, wh: Warehouse | None = None
     """
     wh = wh or Warehouse.for_run(spark, "gold")
     silver = build_silver(spark, tables_dir, wh, collapse=True, clock=clock).silver
-    dims = write_calendar_dims(spark, wh)
     rows = dict(CALENDAR_ROWS)
     if prior_dims:
+        dims = write_calendar_dims(spark, wh)
         seed_prior_dims(spark, tables_dir, wh)
         upsert_label_dims(silver, wh)
         dims.update({dim: wh.read(DIM_TABLES[dim]) for dim, _, _, _ in LABEL_DIMENSIONS})
         rows.update(wh.read_counts({dim: DIM_TABLES[dim] for dim, _, _, _ in LABEL_DIMENSIONS}))
     else:
         counts = member_counts(silver)
-        dims.update(rebuild_label_dims(silver, wh, counts))
+        dims = run_together({**calendar_dim_jobs(spark, wh), **label_dim_jobs(silver, wh, counts)})
         rows.update({dim: counts.get(dim, 0) for dim, _, _, _ in LABEL_DIMENSIONS})
     fact, nulls = checked_fact(silver, dims, wh, silver_keys_unique=True, dim_rows=rows)
     counts = wh.row_counts([*DIM_TABLES.values(), FACT_TABLE])

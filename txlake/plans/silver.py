@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from txlake.config import AMOUNT_CEILING, FEEDS, FeedSpec
 from txlake.operators.conform import collapsed_clean, conform_silver, to_reject_shape
 from txlake.operators.validation import GateError, key_cardinality, reason_counts
+from txlake.plans.concurrent import run_together
 from txlake.plans.feeds import flagged_rows, raw_union, run_clock
 from txlake.sources.tables import Warehouse
 
@@ -46,9 +47,9 @@ def build_silver(spark: SparkSession, tables_dir: str, wh: Warehouse, collapse:
                  feeds: tuple[FeedSpec, ...] = FEEDS) -> SilverBuild:
     """Write silver and rejects; the strict variant raises ``GateError`` first on a repeated key.
 
-    Each write derives the feeds in its own scan stage (nothing is cached);
-    the reconciliation then reads only row counts: the feeds' Parquet footers
-    and the stored reject table.
+    The two writes are submitted together and each derives the feeds in its
+    own scan stage (nothing is cached); the reconciliation then reads only row
+    counts: the feeds' Parquet footers and the stored reject table.
     """
     clock = clock or run_clock()
     flagged = flagged_rows(spark, tables_dir, clock, ceiling, feeds)
@@ -57,10 +58,11 @@ def build_silver(spark: SparkSession, tables_dir: str, wh: Warehouse, collapse:
         repeated = clean.groupBy("transaction_key").count().filter(F.col("count") > 1).count()
         if repeated:
             raise GateError(f"{repeated} transaction_key values repeat among clean rows; nothing was written")
-        silver = wh.overwrite(clean, SILVER_TABLE)
-    else:
-        silver = wh.overwrite(collapsed_clean(flagged), SILVER_TABLE)
-    rejects = wh.overwrite(to_reject_shape(flagged.filter(F.col("reject_reason").isNotNull())), REJECT_TABLE)
+    kept = clean if not collapse else collapsed_clean(flagged)
+    rejected = to_reject_shape(flagged.filter(F.col("reject_reason").isNotNull()))
+    stored = run_together({"silver": lambda: wh.overwrite(kept, SILVER_TABLE),
+                           "rejects": lambda: wh.overwrite(rejected, REJECT_TABLE)})
+    silver, rejects = stored["silver"], stored["rejects"]
     reconciliation = reconcile_counts(feed_row_counts(spark, tables_dir, feeds), rejects)
     cardinality = key_cardinality(silver if not collapse else clean)
     return SilverBuild(silver, rejects, reconciliation, reason_counts(rejects), cardinality)
