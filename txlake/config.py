@@ -145,7 +145,7 @@ TITLED_CITY_LABELS = {
 SMALL_FEED_CARD_REPLACEMENTS = (("Vsa", "Visa"), ("MasterCard", "Master Card"))
 SMALL_FEED_CITY_REPLACEMENTS = (("TEHRAN", "Tehran"), ("THR", "Tehran"))
 
-# Cities a reviewer expects to see after cleaning.
+# Known cities: cleaned names outside this list are listed for a person to look at.
 KNOWN_CITIES = ("Tehran", "Isfahan", "Tabriz", "Shiraz", "Karaj", "Ahvaz", "Qom", "Mashhad", "Nan")
 
 # Largest plausible absolute amount; larger ones are quarantined.
