@@ -178,3 +178,10 @@ def test_table_sinks(spark, scale_dir):
     assert dict(retype_column(stage, "price", "string").dtypes)["price"] == "string"
     counts = {r["table_name"]: r["rows"] for r in wh.row_counts(["staging", "cheap_items"]).collect()}
     assert counts["staging"] == stage.count()
+
+
+def test_command_line_runs_a_job(spark, scale_dir, capsys):
+    from txlake.__main__ import main
+    main(["retail", "--tables", scale_dir])
+    out = capsys.readouterr().out
+    assert "discount_ranges" in out and "No discount" in out
