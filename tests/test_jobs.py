@@ -185,3 +185,13 @@ def test_command_line_runs_a_job(spark, scale_dir, capsys):
     main(["retail", "--tables", scale_dir])
     out = capsys.readouterr().out
     assert "discount_ranges" in out and "No discount" in out
+
+
+def test_a_failing_feed_leaves_the_others_landed(spark, scale_dir):
+    from txlake.config import FEEDS_BY_SOURCE, FeedSpec
+    main = FEEDS_BY_SOURCE["trx_10k"]
+    missing = FeedSpec("trx_gone", "no_such_export", main.time_format, main.schema)
+    wh = scratch(spark)
+    with pytest.raises(bronze.LandingError, match="trx_gone"):
+        bronze.land_feeds(spark, scale_dir, wh, (main, missing))
+    assert wh.read(bronze.bronze_table(main)).count() == read_feeds(spark, scale_dir)["trx_10k"].count()
