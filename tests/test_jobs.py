@@ -195,3 +195,30 @@ def test_a_failing_feed_leaves_the_others_landed(spark, scale_dir):
     with pytest.raises(bronze.LandingError, match="trx_gone"):
         bronze.land_feeds(spark, scale_dir, wh, (main, missing))
     assert wh.read(bronze.bronze_table(main)).count() == read_feeds(spark, scale_dir)["trx_10k"].count()
+
+
+def test_near_duplicates_on_long_and_short_names(spark):
+    from txlake.operators.profiling import near_duplicates
+    # Made-up names for the test: long addresses a few edits apart, short codes, and other scripts.
+    base = "No. 12, Valiasr Street, near the old bazaar, District 6"
+    names = [base, base.replace("12", "13"), base.replace("Street", "St"), base[:-1], base + "!!",
+             "a", "b", "ab", "abc", "xyz", "Tehran", "Tehrn", "تهران", "تهرا", "Visa card", "Visa Card"]
+    rows = spark.createDataFrame([("location", n) for n in names], "dimension string, member_name string")
+    want = set()
+    for a in names:
+        for b in names:
+            if a.encode() < b.encode() and 1 <= levenshtein(a, b) <= 2:
+                want.add(("location", a, b, levenshtein(a, b)))
+    assert {tuple(r) for r in near_duplicates(rows).collect()} == want
+
+
+def test_near_duplicates_random_names_match_brute_force(spark):
+    import random
+    from txlake.operators.profiling import near_duplicates
+    rng = random.Random(7)
+    # Made-up names for the test, from a tiny alphabet so that near matches are dense.
+    names = sorted({"".join(rng.choice("ab c") for _ in range(rng.randint(1, 9))).strip() or "a" for _ in range(160)})
+    rows = spark.createDataFrame([("d", n) for n in names], "dimension string, member_name string")
+    want = {("d", a, b, levenshtein(a, b)) for a in names for b in names
+            if a.encode() < b.encode() and 1 <= levenshtein(a, b) <= 2}
+    assert {tuple(r) for r in near_duplicates(rows).collect()} == want

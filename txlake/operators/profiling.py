@@ -62,36 +62,54 @@ def fill_rates(rows: DataFrame, columns: list[str], by: str = "source_system") -
                        (F.col("filled_rows") / F.col("rows")).cast(T.DoubleType()).alias("fill_rate"))
 
 
-def deletion_variants(name: Column, k: int) -> Column:
-    """All distinct strings obtained from ``name`` by deleting up to ``k`` code points."""
-    def drop_one(s: Column) -> Column:
-        positions = F.sequence(F.lit(1), F.greatest(F.length(s), F.lit(1)))
-        return F.transform(positions, lambda i: F.concat(F.substr(s, F.lit(1), i - 1), F.substr(s, i + 1)))
-
-    variants = F.array(name)
-    level = F.array(name)
-    for _ in range(k):
-        level = F.array_distinct(F.flatten(F.transform(level, drop_one)))
-        variants = F.array_union(variants, level)
-    return variants
+def _segment(n: Column, i: Column, k: int) -> tuple[Column, Column]:
+    """0-based start and length of part ``i`` when a string of length ``n`` is cut into ``k + 1`` even parts."""
+    base = F.floor(n / F.lit(k + 1)).cast("int")
+    rem = (n % F.lit(k + 1)).cast("int")
+    start = i * base + F.least(i, rem)
+    length = base + F.when(i < rem, F.lit(1)).otherwise(F.lit(0))
+    return start, length
 
 
 def near_duplicates(member_rows: DataFrame, max_distance: int = 2) -> DataFrame:
-    """Pairs of members of the same dimension within ``max_distance`` edits (Levenshtein).
-
-    Candidates come from a join on shared deletion variants: two strings within
-    k edits always share a string reachable by at most k deletions from each,
-    so the candidate set is complete without comparing every pair.
+    """Pairs of members of the same dimension within ``max_distance`` edits (Levenshtein, code points).
+
+    Candidates come from a segment filter: cut a name into ``k + 1`` parts; a
+    name within ``k`` edits of it contains one of those parts unchanged, moved
+    by at most ``k`` positions. Each name is indexed by its parts and probes
+    at most ``(2k+1)^2 (k+1)`` substrings, whatever its length, so the work per
+    name is constant and the candidate set is complete. Names of ``k`` or fewer
+    characters are all within ``k`` edits of each other and are paired directly.
+    Candidates are verified with Spark's ``levenshtein``.
     """
-    variants = member_rows.select("dimension", "member_name",
-                                  F.explode(deletion_variants(F.col("member_name"), max_distance)).alias("variant"))
-    a = variants.select("dimension", "variant", F.col("member_name").alias("member_a"))
-    b = variants.select("dimension", "variant", F.col("member_name").alias("member_b"))
-    pairs = (a.join(b, ["dimension", "variant"]).filter(F.col("member_a") < F.col("member_b"))
-             .select("dimension", "member_a", "member_b").distinct())
-    dist = F.levenshtein("member_a", "member_b", max_distance)
-    return (pairs.select("*", dist.alias("distance"))
-            .filter((F.col("distance") >= 1) & (F.col("distance") <= max_distance))
+    k = max_distance
+    names = member_rows.select("dimension", F.col("member_name").alias("name"), F.length("member_name").alias("n"))
+    indexed = (names.filter(F.col("n") > k)
+               .select("dimension", "name", "n", F.explode(F.sequence(F.lit(0), F.lit(k))).alias("i")))
+    start, length = _segment(F.col("n"), F.col("i"), k)
+    indexed = indexed.select("dimension", "n", "i", F.substr("name", start + 1, length).alias("seg"),
+                             F.col("name").alias("member_a"))
+    probes = (names.select("dimension", "name", F.col("n").alias("m"),
+                           F.explode(F.sequence(F.greatest(F.col("n") - k, F.lit(k + 1)), F.col("n") + k)).alias("n"))
+              .filter(F.col("n") <= F.col("m") + k)
+              .select("*", F.explode(F.sequence(F.lit(0), F.lit(k))).alias("i"))
+              .select("*", F.explode(F.sequence(F.lit(-k), F.lit(k))).alias("d")))
+    p_start, p_len = _segment(F.col("n"), F.col("i"), k)
+    probes = (probes.select("*", (p_start + F.col("d")).alias("at"), p_len.alias("len"))
+              .filter((F.col("at") >= 0) & (F.col("at") + F.col("len") <= F.col("m")))
+              .select("dimension", "n", "i", F.substr("name", F.col("at") + 1, F.col("len")).alias("seg"),
+                      F.col("name").alias("member_b")))
+    matched = indexed.join(probes, ["dimension", "n", "i", "seg"]).filter(F.col("member_a") != F.col("member_b"))
+    long_pairs = matched.select("dimension", F.least("member_a", "member_b").alias("member_a"),
+                                F.greatest("member_a", "member_b").alias("member_b"))
+    short = names.filter(F.col("n") <= k)
+    short_pairs = (short.select("dimension", F.col("name").alias("member_a"))
+                   .join(short.select("dimension", F.col("name").alias("member_b")), "dimension")
+                   .filter(F.col("member_a") < F.col("member_b")))
+    pairs = long_pairs.unionByName(short_pairs).distinct()
+    dist = F.levenshtein("member_a", "member_b", k)
+    return (pairs.select("dimension", "member_a", "member_b", dist.alias("distance"))
+            .filter((F.col("distance") >= 1) & (F.col("distance") <= k))
             .withColumn("distance", F.col("distance").cast("int")))
 
 
