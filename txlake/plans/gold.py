@@ -76,8 +76,9 @@ def seed_prior_dims(spark: SparkSession, tables_dir: str, wh: Warehouse) -> None
 
 def upsert_label_dims(silver: DataFrame, wh: Warehouse) -> dict[str, bool]:
     """Stable keys: append members the stored dimensions lack; returns which dimensions changed."""
-    return {dim: upsert_dimension(wh, DIM_TABLES[dim], members(silver, label, name), name, key)
+    jobs = {dim: (lambda d=dim, lb=label, nm=name, k=key: upsert_dimension(wh, DIM_TABLES[d], members(silver, lb, nm), nm, k))
             for dim, label, name, key in LABEL_DIMENSIONS}
+    return run_together(jobs)
 
 
 def checked_fact(silver: DataFrame, dims: dict[str, DataFrame], wh: Warehouse,
