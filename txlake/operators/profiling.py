@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 from txlake.config import MONEY
 from txlake.functions.keys import percent
 from txlake.operators.validation import REJECT_REASONS
+from txlake.sources.tables import shared_dir
 
 
 def value_counts(df: DataFrame, column: str, value_name: str) -> DataFrame:
@@ -83,7 +84,10 @@ def near_duplicates(member_rows: DataFrame, max_distance: int = 2) -> DataFrame:
     Candidates are verified with Spark's ``levenshtein``.
     """
     k = max_distance
-    names = member_rows.select("dimension", F.col("member_name").alias("name"), F.length("member_name").alias("n"))
+    # The member list feeds three branches below; pin it once in the shared checkpoint folder.
+    shared_dir(member_rows.sparkSession)
+    names = member_rows.select("dimension", F.col("member_name").alias("name"),
+                               F.length("member_name").alias("n")).checkpoint()
     indexed = (names.filter(F.col("n") > k)
                .select("dimension", "name", "n", F.explode(F.sequence(F.lit(0), F.lit(k))).alias("i")))
     start, length = _segment(F.col("n"), F.col("i"), k)
