@@ -77,10 +77,10 @@ def members(silver: DataFrame, label: str, name: str) -> DataFrame:
 
 
 def all_members(silver: DataFrame) -> DataFrame:
-    """Members of the three label dimensions: ``dimension``, ``member_name``."""
-    parts = [members(silver, label, "member_name").select(F.lit(dim).alias("dimension"), "member_name")
-             for dim, label, _, _ in LABEL_DIMENSIONS]
-    return reduce(DataFrame.unionByName, parts)
+    """Members of the three label dimensions, from one pass: ``dimension``, ``member_name``."""
+    args = ", ".join(f"'{dim}', trim(`{label}`)" for dim, label, _, _ in LABEL_DIMENSIONS)
+    stacked = silver.select(F.expr(f"stack({len(LABEL_DIMENSIONS)}, {args}) as (dimension, member_name)"))
+    return stacked.filter(F.col("member_name").isNotNull() & (F.col("member_name") != "")).distinct()
 
 
 def member_counts(silver: DataFrame) -> dict[str, int]:

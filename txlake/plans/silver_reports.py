@@ -64,22 +64,23 @@ def dim_members(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def dim_rebuild(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Members numbered 1..N per dimension in byte order of name."""
-    rows = member_source(spark, tables_dir)
-    counts = dimensions.member_counts(rows)
-    dims = {dim: dimensions.rebuild_dimension(dimensions.members(rows, label, name), name, key, rows=counts.get(dim, 0))
-            for dim, label, name, key in dimensions.LABEL_DIMENSIONS}
+    shared_dir(spark)
+    found = dimensions.all_members(member_source(spark, tables_dir)).checkpoint()
+    counts = {r["dimension"]: r["n"] for r in found.groupBy("dimension").agg(F.count(F.lit(1)).alias("n")).collect()}
+    dims = {dim: dimensions.rebuild_dimension(found.filter(F.col("dimension") == dim).select(F.col("member_name").alias(name)),
+                                              name, key, rows=counts.get(dim, 0))
+            for dim, _, name, key in dimensions.LABEL_DIMENSIONS}
     return dimensions.dimension_rows(dims, "int")
 
 
 def dim_new_members(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Members found in silver that the earlier load's dimensions lack."""
-    silver = member_source(spark, tables_dir)
+    found = dimensions.all_members(member_source(spark, tables_dir))
     tables = TableDir(spark, tables_dir)
-    parts = []
-    for dim, label, name, _ in dimensions.LABEL_DIMENSIONS:
-        fresh = dimensions.new_members(dimensions.members(silver, label, name), tables.read(PRIOR_TABLES[dim]), name)
-        parts.append(fresh.select(F.lit(dim).alias("dimension"), F.col(name).alias("member_name")))
-    return profiling.union_all(parts)
+    prior = profiling.union_all([tables.read(PRIOR_TABLES[dim]).select(F.lit(dim).alias("dimension"),
+                                                                       F.col(name).alias("member_name"))
+                                 for dim, _, name, _ in dimensions.LABEL_DIMENSIONS])
+    return found.join(prior, ["dimension", "member_name"], "left_anti")
 
 
 def hashed_dimension_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
