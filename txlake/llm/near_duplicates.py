@@ -33,6 +33,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txlake.llm.components import connected_components
+from txlake.llm.keyfilter import key_filter, passing
 from txlake.llm.words import mix, range_names, sequence_names, slices, split_words, texts_of, window_starts
 from txlake.sources.tables import Warehouse
 
@@ -47,9 +48,6 @@ FEWEST_SEGMENTS = 512
 COMMON_IN_TASK = 8
 COMMON_NAMES = 100_000
 
-#: Bits of the filter that keeps texts without any partner out of the comparison's shuffle (1 MB).
-FILTER_BITS = 1 << 23
-
 
 def shingle_sets(column: pa.Array, length: int = SHINGLE) -> tuple[np.ndarray, np.ndarray]:
     """Sorted distinct shingle names of each text, end to end, and where each text's begin."""
@@ -194,27 +192,11 @@ def meeting_sets(announcements: DataFrame) -> DataFrame:
     return together.mapInArrow(run, "segment bigint, hub bigint, name bigint")
 
 
-def _texts_with(docs: DataFrame, keys: DataFrame) -> DataFrame:
-    """``text_key, text`` of documents that may have one of ``keys`` (``text_key``), by a filter of fixed size."""
-    bit = F.pmod("text_key", F.lit(FILTER_BITS))
-    words = keys.groupBy(F.floor(bit / 32).cast("int").alias("word")).agg(
-        F.bit_or(F.expr(f"shiftleft(1L, cast(pmod(text_key, {FILTER_BITS}) % 32 as int))")).alias("bits")).toArrow()
-    table = np.zeros(FILTER_BITS // 32, dtype=np.int64)
-    table[words.column("word").to_numpy()] = words.column("bits").to_numpy()
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            at = batch.column("text_key").to_numpy() % FILTER_BITS
-            yield batch.filter(pa.array((table[at // 32] >> (at % 32)) & 1 == 1))
-
-    return docs.select("text_key", "text").mapInArrow(run, "text_key bigint, text string")
-
-
 def similar_pairs(pairs: DataFrame, sets: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     """Those of ``pairs`` (set names ``a, b``) whose sets are similar enough, compared in full."""
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("name")).distinct()
     keys = sets.groupBy("name").agg(F.min("text_key").alias("text_key")).join(wanted, "name")
-    texts = _texts_with(docs, keys).join(keys, "text_key").dropDuplicates(["name"]).select("name", "text")
+    texts = passing(docs.select("text_key", "text"), "text_key", key_filter(keys, "text_key")).join(keys, "text_key").dropDuplicates(["name"]).select("name", "text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(slices(batches, "text_a"), "text_b"):
@@ -250,8 +232,8 @@ def pairs_between_components(meetings: DataFrame, components: DataFrame, sizes:
     return pairs.select(F.least("x.name", "y.name").alias("a"), F.greatest("x.name", "y.name").alias("b")).distinct()
 
 
-def link_near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
-    """``doc_id, n_shingles, component_id`` for every row of ``docs`` (``doc_id, text``).
+def near_duplicate_components(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
+    """``doc_id, text_key, n_shingles, component_id`` for every row of ``docs`` (``doc_id, text``).
 
     ``component_id`` is the least doc_id that can be reached over links of at
     least ``percent`` per cent similarity; a document without links has its own.
@@ -275,15 +257,27 @@ def link_near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     labelled = sets.join(components.withColumnRenamed("node", "name"), "name", "left").withColumn("component", F.coalesce("component", "name"))
     least = labelled.where("size > 0").groupBy("component").agg(F.min("doc_id").alias("least"))
     return labelled.join(least, "component", "left").select(
-        "doc_id", F.col("size").alias("n_shingles"), F.when(F.col("size") > 0, F.col("least")).otherwise(F.col("doc_id")).alias("component_id"))
+        "doc_id", "text_key", F.col("size").alias("n_shingles"), F.when(F.col("size") > 0, F.col("least")).otherwise(F.col("doc_id")).alias("component_id"))
 
 
 def keep_one_of_each(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
-    """``docs`` with only the document of least doc_id from each group of near duplicates."""
-    kept = link_near_duplicates(docs, percent).where("component_id = doc_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(*[docs[c] for c in docs.columns])
+    """``docs`` with one row of each group of near duplicates: that of least doc_id, and of repeated rows one.
+
+    Only rows that may have to go are shuffled with their text; the others stay where they are.
+    """
+    groups = near_duplicate_components(docs, percent)
+    staying = groups.where("component_id = doc_id").groupBy("doc_id").agg(F.min("text_key").alias("text_key"), F.lit(True).alias("stays"))
+    rows = groups.where("doc_id IS NOT NULL").groupBy("doc_id", "text_key").count().join(staying, ["doc_id", "text_key"], "left")
+    touched = Warehouse.for_run(docs.sparkSession, "near-duplicates").overwrite(
+        rows.where("stays IS NULL OR count > 1").select("doc_id", "text_key", "stays"), "touched")
+    table = key_filter(touched, "doc_id")
+    going = touched.where("stays IS NULL")
+    maybe = passing(docs, "doc_id", table)
+    same = (maybe["doc_id"] == going["doc_id"]) & (F.xxhash64(maybe["text"]) == going["text_key"])
+    return passing(docs, "doc_id", table, wanted=False).unionByName(maybe.join(going, same, "left_anti").dropDuplicates(["doc_id", "text"]))
 
 
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The near-duplicate group of every document."""
-    return link_near_duplicates(spark.read.parquet(f"{tables_dir}/documents.parquet"))
+    docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
+    return near_duplicate_components(docs).select("doc_id", "n_shingles", "component_id")

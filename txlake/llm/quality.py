@@ -96,7 +96,9 @@ def judge(measured: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
 def keep_good_documents(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """``docs`` without the documents that fail a rule; the columns stay as they are."""
     judged = judge(measure_texts(docs.select(F.struct("*").alias("row"), F.col("text").alias("text"))), rules)
-    return judged.where("kept").select("row.*")
+    # The row number, always 0 or more, keeps the optimizer from moving the condition below the measures, which would
+    # then be computed again for every word.
+    return judged.withColumn("_number", F.monotonically_increasing_id()).where("kept AND _number >= 0").select("row.*")
 
 
 def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
