@@ -14,9 +14,13 @@ order of names. Names that many documents share, such as those of common
 passages, come last in it, so passages do not bring unrelated documents
 together. Their counts come from all documents and affect cost alone.
 
-Sets that meet are compared exactly. To avoid all pairs within a group of
-copies, each set is first compared with one set per name; only names whose sets
-then lie in different components give further pairs, between components.
+Sets announce an eighth more segments than they must. A linked set therefore
+shares more than that eighth with others, and sets that share less are done.
+
+What is left is compared exactly. To avoid all pairs within a group of copies,
+each set is first compared with one other, the most central that it meets. Sets
+that lie outside the component of a set they meet are then compared with that
+component's members in blocks of bounded size, which give links, never pairs.
 
 Null or wordless texts have no shingles and link with nothing; a text of fewer
 than five words is one shingle. Repeated rows are copies of each other. Extra
@@ -32,6 +36,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from txlake.llm.company import rows_in_company
 from txlake.llm.components import connected_components
 from txlake.llm.keyfilter import key_filter, passing
 from txlake.llm.words import mix, range_names, sequence_names, slices, split_words, texts_of, window_starts
@@ -44,6 +49,12 @@ PERCENT = 75
 BANDS = 4 ** np.arange(1, 32, dtype=np.int64) // 4
 FEWEST_SEGMENTS = 512
 
+#: The part of the necessary segments that is announced in addition.
+SPARE = 8
+
+#: Sets of either side that are compared in one block.
+BLOCK = 1000
+
 #: Names counted as common: at least this often within one task, and at most so many in all.
 COMMON_IN_TASK = 8
 COMMON_NAMES = 100_000
@@ -98,8 +109,9 @@ def bands_of(sizes: np.ndarray, percent: int) -> Iterator[tuple[np.ndarray, np.n
     top = BANDS[np.maximum(band, 0) + 1] - 1
     largest = sizes * 100 // percent
     differ = 100 - percent, 100 + percent
-    yield band, (sizes + np.minimum(largest, top)) * differ[0] // differ[1] + 1
-    yield np.where((band >= 0) & (largest > top), band + 1, -1), (sizes + largest) * differ[0] // differ[1] + 1
+    for at, partner in ((band, np.minimum(largest, top)), (np.where((band >= 0) & (largest > top), band + 1, -1), largest)):
+        most = (sizes + partner) * differ[0] // differ[1]
+        yield at, most + most // SPARE + 1
 
 
 def announced(keys: np.ndarray, doc: np.ndarray, needed: np.ndarray, common: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -169,34 +181,16 @@ def announce_segments(docs: DataFrame, percent: int, common: np.ndarray, counts:
     return docs.select("text").mapInArrow(run, "segment bigint, name bigint")
 
 
-def meeting_sets(announcements: DataFrame) -> DataFrame:
-    """``segment, hub, name``: for segments that several sets announced, the least set name and each other one."""
+def meeting_sets(announcements: DataFrame, sizes: DataFrame, percent: int) -> DataFrame:
+    """``segment, name, size``: sets that share enough segments to be linked, by segment."""
+    shared = rows_in_company(announcements, "segment").distinct()
+    spare = F.expr(f"(2 * size * {100 - percent} div {100 + percent}) div {SPARE}")
+    enough = shared.groupBy("name").count().join(sizes, "name").where(F.col("count") > spare).select("name", "size")
+    return shared.join(enough, "name").select("segment", "name", "size")
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last = (None, None, None)  # segment, name and hub of the row before
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            segment, name = (batch.column(i).to_numpy() for i in (0, 1))
-            new = np.append(segment[0] != last[0], segment[1:] != segment[:-1])
-            again = ~new & np.append(name[0] == last[1], name[1:] == name[:-1])
-            at = np.flatnonzero(new)
-            hub = name[at[np.maximum(np.cumsum(new) - 1, 0)]] if len(at) else np.full(len(name), last[2])
-            if len(at) and at[0]:
-                hub[:at[0]] = last[2]
-            last = (segment[-1], name[-1], hub[-1])
-            keep = ~again & (name != hub)
-            yield pa.RecordBatch.from_arrays([pa.array(x[keep]) for x in (segment, hub, name)], ["segment", "hub", "name"])
-
-    together = announcements.repartition("segment").sortWithinPartitions("segment", "name")
-    return together.mapInArrow(run, "segment bigint, hub bigint, name bigint")
-
-
-def similar_pairs(pairs: DataFrame, sets: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
-    """Those of ``pairs`` (set names ``a, b``) whose sets are similar enough, compared in full."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("name")).distinct()
-    keys = sets.groupBy("name").agg(F.min("text_key").alias("text_key")).join(wanted, "name")
-    texts = passing(docs.select("text_key", "text"), "text_key", key_filter(keys, "text_key")).join(keys, "text_key").dropDuplicates(["name"]).select("name", "text")
+
+def similar_pairs(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """Those of ``pairs`` (set names ``a, b``) whose sets are similar enough, compared in full. ``texts``: ``name, text``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(slices(batches, "text_a"), "text_b"):
@@ -218,18 +212,73 @@ def similar_pairs(pairs: DataFrame, sets: DataFrame, docs: DataFrame, percent: i
     return both.select("a", "b", "text_a", "text_b").mapInArrow(run, "a bigint, b bigint")
 
 
-def pairs_between_components(meetings: DataFrame, components: DataFrame, sizes: DataFrame, percent: int) -> DataFrame:
-    """Pairs that share a segment, lie in different components and have fitting sizes, but were not compared yet."""
-    node = components.select(F.col("node").alias("name"), "component")
-    labelled = meetings.join(node, "name", "left").join(node.select(F.col("name").alias("hub"), F.col("component").alias("home")), "hub", "left")
-    labelled = labelled.select("segment", "name", F.coalesce("component", "name").alias("component"), F.coalesce("home", "hub").alias("home"))
-    labelled = labelled.join(sizes, "name")
-    strangers = labelled.where("component <> home")
-    x, y = strangers.alias("x"), labelled.alias("y")
-    pairs = x.join(y, (F.col("x.segment") == F.col("y.segment")) & (F.col("x.component") != F.col("y.component"))
-                   & ((F.col("y.component") == F.col("y.home")) | (F.col("x.name") < F.col("y.name")))
-                   & (100 * F.least("x.size", "y.size") >= percent * F.greatest("x.size", "y.size")))
-    return pairs.select(F.least("x.name", "y.name").alias("a"), F.greatest("x.name", "y.name").alias("b")).distinct()
+def fitting(a: str, b: str, percent: int) -> F.Column:
+    """Whether two sets of these sizes can be similar enough."""
+    return 100 * F.least(a, b) >= percent * F.greatest(a, b)
+
+
+def central_sets(meetings: DataFrame) -> DataFrame:
+    """``meetings`` with ``center``, the set of each segment that meets most others, and its ``reach`` and size."""
+    crowd = meetings.groupBy("segment").agg(F.count("*").alias("crowd")).where("crowd > 1")
+    reach = meetings.join(crowd, "segment").groupBy("name").agg(F.sum("crowd").alias("reach"))
+    center = meetings.join(reach, "name").groupBy("segment").agg(F.max(F.struct("reach", "name", "size")).alias("center"))
+    return meetings.join(center, "segment").select(
+        "segment", "name", "size", F.col("center.name").alias("center"), F.col("center.reach").alias("reach"), F.col("center.size").alias("center_size"))
+
+
+def likeliest_pairs(centered: DataFrame, percent: int) -> DataFrame:
+    """For each set the most central one of fitting size that it meets, as ``a, b``."""
+    met = centered.where((F.col("name") != F.col("center")) & fitting("size", "center_size", percent))
+    return met.groupBy("name").agg(F.max(F.struct("reach", "center")).alias("best")).select(F.col("best.center").alias("a"), F.col("name").alias("b"))
+
+
+def links_across(centered: DataFrame, components: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """Links ``a, b`` between components of sets that share a segment.
+
+    A set outside its center's component is a stranger there. Strangers are
+    compared with all members of that component and with its other strangers.
+    """
+    label = components.withColumnRenamed("node", "name")
+    home = components.select(F.col("node").alias("center"), F.col("component").alias("home"))
+    met = centered.select("name", "center").distinct().join(label, "name", "left").join(home, "center", "left")
+    met = met.select("name", F.coalesce("component", "name").alias("component"), F.coalesce("home", "center").alias("home"))
+    strangers = met.where("component <> home").distinct()
+    homes = strangers.groupBy("home").agg((F.count("*") / BLOCK).cast("int").alias("more"))
+    members = met.select("name", "component").distinct().withColumn("home", F.col("component")).join(homes.select("home"), "home", "left_semi")
+    centers = homes.select(F.col("home").alias("name"), F.col("home").alias("component"), "home")  # a center without links is its own component
+    others = strangers.select("name", "component", "home").unionByName(members.select("name", "component", "home")).unionByName(centers).distinct()
+    parts = others.groupBy("home").agg((F.count("*") / BLOCK).cast("int").alias("most")).join(homes, "home")
+    block = F.pmod(F.xxhash64("name"), F.lit(1 << 30))
+    left = strangers.join(parts, "home").select("home", "name", "component", F.lit(True).alias("stranger"), (block % (F.col("more") + 1)).alias("x"),
+                                                F.explode(F.expr("sequence(0L, cast(most AS bigint))")).alias("y"))
+    right = others.join(parts, "home").select("home", "name", "component", F.lit(False).alias("stranger"),
+                                              F.explode(F.expr("sequence(0L, cast(more AS bigint))")).alias("x"), (block % (F.col("most") + 1)).alias("y"))
+
+    def run(block: pa.Table) -> pa.Table:
+        side = block.column("stranger").to_numpy()
+        name, component = block.column("name").to_numpy(), block.column("component").to_numpy()
+        shingles, first = shingle_sets(block.column("text").combine_chunks())
+        size, row = np.diff(first), np.repeat(np.arange(len(name)), np.diff(first))
+        both = np.intersect1d(shingles[side[row]], shingles[~side[row]])
+        column = np.searchsorted(both, shingles)
+        column[column == len(both)] = 0
+        known = both[column] == shingles if len(both) else np.zeros(len(shingles), dtype=bool)
+        ours, theirs = np.flatnonzero(side), np.flatnonzero(~side)
+        place = np.cumsum(side) * side + np.cumsum(~side) * ~side - 1
+        common = np.zeros((len(ours), len(theirs)), dtype=np.float32)
+        for start in range(0, len(both), 4096):
+            now = known & (column >= start) & (column < start + 4096)
+            tables = [np.zeros((n, 4096), dtype=np.float32) for n in (len(ours), len(theirs))]
+            for table, of in zip(tables, (now & side[row], now & ~side[row]), strict=True):
+                table[place[row[of]], column[of] - start] = 1
+            common += tables[0] @ tables[1].T
+        union = size[ours][:, None] + size[theirs] - common
+        i, j = np.nonzero((100 * common >= percent * union) & (component[ours][:, None] != component[theirs]))
+        _, one = np.unique(np.stack([i, component[theirs[j]]]), axis=1, return_index=True)  # one link into each component
+        return pa.table({"a": name[ours[i[one]]], "b": name[theirs[j[one]]]})
+
+    rows = left.unionByName(right).join(texts, "name")
+    return rows.groupBy("home", "x", "y").applyInArrow(run, "a bigint, b bigint")
 
 
 def near_duplicate_components(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
@@ -245,15 +294,17 @@ def near_duplicate_components(docs: DataFrame, percent: int = PERCENT) -> DataFr
     common = described.where("size < 0").groupBy("name").agg((-F.sum("size")).alias("n")).orderBy(F.desc("n"), "name").limit(COMMON_NAMES).toArrow()
     names, counts = common.column("name").to_numpy().view(np.uint64), common.column("n").to_numpy()
     order = np.argsort(names)
-    meetings = store.overwrite(meeting_sets(announce_segments(docs, percent, names[order], counts[order])), "meetings")
-    tried = store.overwrite(meetings.select(F.col("hub").alias("a"), F.col("name").alias("b")).distinct(), "hub_pairs")
-    links = store.overwrite(similar_pairs(tried, sets, docs, percent), "hub_links")
-    components = connected_components(links, store, "hub_components")
-    sizes = sets.where("size > 0").select("name", "size").distinct()
-    left = store.overwrite(pairs_between_components(meetings, components, sizes, percent).join(tried, ["a", "b"], "left_anti"), "other_pairs")
-    if not left.isEmpty():
-        links = links.unionByName(store.overwrite(similar_pairs(left, sets, docs, percent), "other_links"))
-        components = connected_components(links, store, "components")
+    sizes = store.overwrite(sets.where("size > 0").select("name", "size").distinct(), "sizes")
+    meetings = store.overwrite(meeting_sets(announce_segments(docs, percent, names[order], counts[order]), sizes, percent), "meetings")
+    centered = store.overwrite(central_sets(meetings), "centered")
+    keys = sets.groupBy("name").agg(F.min("text_key").alias("text_key")).join(centered.select("name").distinct(), "name")
+    met = passing(docs.select("text_key", "text"), "text_key", key_filter(keys, "text_key")).join(keys, "text_key")
+    texts = store.overwrite(met.dropDuplicates(["name"]).select("name", "text"), "texts")
+    links = store.overwrite(similar_pairs(likeliest_pairs(centered, percent), texts, percent), "central_links")
+    components = connected_components(links, store, "central_components")
+    across = store.overwrite(links_across(centered, components, texts, percent), "other_links")
+    if not across.isEmpty():
+        components = connected_components(links.unionByName(across), store, "components")
     labelled = sets.join(components.withColumnRenamed("node", "name"), "name", "left").withColumn("component", F.coalesce("component", "name"))
     least = labelled.where("size > 0").groupBy("component").agg(F.min("doc_id").alias("least"))
     return labelled.join(least, "component", "left").select(

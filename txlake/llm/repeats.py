@@ -25,6 +25,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from txlake.llm.company import rows_in_company
 from txlake.llm.keyfilter import key_filter, passing
 from txlake.llm.recompression import parse
 from txlake.llm.words import Words, mix, sequence_names, slices, split_words, texts_of, window_starts
@@ -93,23 +94,7 @@ def distinct_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 def shared_names(named: DataFrame) -> DataFrame:
     """``text_key, names``: for each text, those of its names that other rows have as well."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: pa.RecordBatch | None = None  # the last row, while it is the only one of its name
-        last = None
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            if held is not None:
-                batch = pa.Table.from_batches([held, batch]).combine_chunks().to_batches()[0]
-                last = None
-            name = batch.column(0).to_numpy()
-            equal = name[1:] == name[:-1]
-            keep = np.append(name[0] == last, equal) | np.append(equal, False)
-            held, last = None if keep[-1] else batch.slice(batch.num_rows - 1), name[-1]
-            yield batch.filter(pa.array(keep))
-
-    shared = named.repartition("name").sortWithinPartitions("name").mapInArrow(run, NAMED)
+    shared = rows_in_company(named, "name")
     return shared.groupBy("text_key").agg(F.collect_set("name").alias("names"))
 
 
