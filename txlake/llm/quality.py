@@ -73,6 +73,9 @@ def measure_texts(docs: DataFrame, text: str = "text") -> DataFrame:
         F.slice("_words", 1, F.greatest(F.size("_words") - (REPEAT_WINDOW - 1), F.lit(0))),
         lambda w, i: F.struct(F.xxhash64(w, *[F.get("_words", i + k) for k in range(1, REPEAT_WINDOW)]).alias("name"), i.alias("at")))
     spelled = sorted({v for w in STOP_WORDS for v in (w, w.capitalize(), w.upper())})
+    # The row number, always 0 or more, keeps the optimizer from moving conditions on the measures below them, where they
+    # would be computed again for every word.
+    repeated = F.when(F.monotonically_increasing_id() >= 0, _repeated_words())
     return worded.select(
         *[F.col(f"`{c}`") for c in docs.columns],
         F.size("_words").cast("bigint").alias("n_words"),
@@ -82,7 +85,7 @@ def measure_texts(docs: DataFrame, text: str = "text") -> DataFrame:
         (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("bigint").alias("n_dup_lines"),
         F.size(F.filter("_words", lambda w: w.isin(spelled))).cast("bigint").alias("n_stop_words"),
         F.sort_array(windows).alias("windows"),
-    ).withColumn("n_repeat_words", _repeated_words()).drop("windows")
+    ).withColumn("n_repeat_words", repeated).drop("windows")
 
 
 def judge(measured: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
@@ -96,9 +99,7 @@ def judge(measured: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
 def keep_good_documents(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """``docs`` without the documents that fail a rule; the columns stay as they are."""
     judged = judge(measure_texts(docs.select(F.struct("*").alias("row"), F.col("text").alias("text"))), rules)
-    # The row number, always 0 or more, keeps the optimizer from moving the condition below the measures, which would
-    # then be computed again for every word.
-    return judged.withColumn("_number", F.monotonically_increasing_id()).where("kept AND _number >= 0").select("row.*")
+    return judged.where("kept").select("row.*")
 
 
 def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
