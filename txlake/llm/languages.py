@@ -169,7 +169,7 @@ def identify_languages(docs: DataFrame, labelled: DataFrame) -> DataFrame:
     schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in kept), "lang_pred string, score double"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text", 16_000_000):
+        for batch in slices(batches, "text", 4_000_000):
             known = batch.column("_letters").to_numpy(zero_copy_only=False).astype(bool) & (net is not None)
             best, score = np.full(batch.num_rows, UNKNOWN, dtype=object), np.zeros(batch.num_rows)
             if known.any():

@@ -47,7 +47,7 @@ class _PowerTable:
 
     def upto(self, n: int) -> tuple[np.ndarray, np.ndarray]:
         if len(self.table[0]) < n:
-            self.table = _powers(self.base, max(n, 2 * len(self.table[0])))
+            self.table = _powers(self.base, 1 << n.bit_length())
         return self.table[0][:n], self.table[1][:n]
 
 
@@ -139,7 +139,7 @@ def texts_of(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
-def slices(batches: Iterator[pa.RecordBatch], column: str, most_bytes: int = 4_000_000) -> Iterator[pa.RecordBatch]:
+def slices(batches: Iterator[pa.RecordBatch], column: str, most_bytes: int = 1_000_000) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of about ``most_bytes`` of text at most (one longer text is a batch of its own)."""
     for batch in batches:
         if not batch.num_rows:
