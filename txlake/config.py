@@ -9,7 +9,7 @@ these as defaults and accept other values as arguments.
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from decimal import Decimal
 
 from pyspark.sql import types as T
@@ -93,6 +93,12 @@ FEEDS: tuple[FeedSpec, ...] = (
     FeedSpec("trx_small", "brz_txn_small", "HH:mm yyyy-MM-dd", SMALL_FEED_SCHEMA),
 )
 
+# Exports of the same systems after settlement: no repeats, and a ledger number as bigint id.
+SETTLED_FEEDS = tuple(
+    replace(f, table=f.table.replace("brz_txn_", "settled_txn_"),
+            schema=T.StructType([T.StructField("id", T.LongType()) if c.name == "id" else c for c in f.schema.fields]))
+    for f in FEEDS)
+
 FEEDS_BY_SOURCE = {f.source_system: f for f in FEEDS}
 
 # Cleaning maps: lower-cased, trimmed spelling -> canonical label.

@@ -70,14 +70,16 @@ def discount_lift(rows: DataFrame) -> DataFrame:
     agg = rows.groupBy("category").agg(
         F.sum(F.when(on, fp)).alias("sd"), F.count(F.when(on, fp)).alias("cd"),
         F.sum(F.when(off, fp)).alias("sn"), F.count(F.when(off, fp)).alias("cn"))
-    money, count = T.DecimalType(24, 2), T.DecimalType(19, 0)
-    dm = F.try_divide(F.col("sd").cast(money), F.col("cd").cast(count))
-    nm = F.try_divide(F.col("sn").cast(money), F.col("cn").cast(count))
-    lift = F.try_divide((dm - nm) * F.lit(100), nm)
-    return agg.select("category",
+    # 100 (sd/cd - sn/cn) / (sn/cn) in hundredths, as one fraction of whole numbers, so that it is rounded only once.
+    cents = {c: (F.col(c) * 100).cast("decimal(20,0)") for c in ("sd", "sn")}
+    base = cents["sn"] * F.col("cd").cast("decimal(17,0)")
+    gain = cents["sd"] * F.col("cn").cast("decimal(17,0)") - base
+    fraction = agg.withColumns({"gain": gain, "base": F.when(base != 0, base)})
+    lift = F.expr("sign(gain) * sign(base) * ((abs(gain) * 20000 + abs(base)) div (abs(base) * 2))").cast("decimal(20,0)") / 100
+    return fraction.select("category",
                       mean(F.col("sd"), F.col("cd"), 2).alias("discounted_aov"),
                       mean(F.col("sn"), F.col("cn"), 2).alias("non_discounted_aov"),
-                      F.round(lift, 2).cast(T.DecimalType(22, 2)).alias("lift_percentage"))
+                      lift.cast(T.DecimalType(22, 2)).alias("lift_percentage"))
 
 
 def revenue_contribution(rows: DataFrame, n: int = 100) -> DataFrame:

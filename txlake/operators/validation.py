@@ -71,13 +71,20 @@ def split_rejects(flagged: DataFrame, column: str = "reject_reason") -> tuple[Da
     return flagged.filter(F.col(column).isNull()), flagged.filter(F.col(column).isNotNull())
 
 
-def reconcile_sources(flagged: DataFrame, total_label: str = "TOTAL") -> DataFrame:
-    """Per source and in total: input, clean and rejected rows, in one pass (rollup)."""
-    agg = (flagged.rollup("source_system")
-           .agg(F.count(F.lit(1)).alias("bronze_rows"),
-                F.count_if(F.col("reject_reason").isNull()).alias("clean_rows"),
-                F.count_if(F.col("reject_reason").isNotNull()).alias("rejected_rows"),
-                F.grouping("source_system").alias("_total")))
+def for_every_source(counts: DataFrame, sources: list[str]) -> DataFrame:
+    """``counts`` with a row of zeros for each source that has none."""
+    named = counts.sparkSession.range(1).select(F.explode(F.array(*map(F.lit, sources))).alias("source_system"))
+    return named.join(counts, "source_system", "left").fillna(0)
+
+
+def reconcile_sources(flagged: DataFrame, sources: list[str], total_label: str = "TOTAL") -> DataFrame:
+    """Per source, also one without rows, and in total: input, clean and rejected rows, in one pass over the rows."""
+    counts = flagged.groupBy("source_system").agg(
+        F.count(F.lit(1)).alias("bronze_rows"),
+        F.count_if(F.col("reject_reason").isNull()).alias("clean_rows"),
+        F.count_if(F.col("reject_reason").isNotNull()).alias("rejected_rows"))
+    agg = for_every_source(counts, sources).rollup("source_system").agg(
+        *[F.sum(c).alias(c) for c in ("bronze_rows", "clean_rows", "rejected_rows")], F.grouping("source_system").alias("_total"))
     return agg.select(F.when(F.col("_total") == 1, F.lit(total_label)).otherwise(F.col("source_system")).alias("source_system"),
                       "bronze_rows", "clean_rows", "rejected_rows")
 

@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txlake.config import AMOUNT_CEILING
+from txlake.config import AMOUNT_CEILING, FEEDS
 
 # Days a transaction may predate its export file before it counts as a late arrival.
 LATE_DAYS = 30
@@ -37,7 +37,7 @@ def flag_rejects_numeric(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def source_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return validation.reconcile_sources(flagged_rows(spark, tables_dir))
+    return validation.reconcile_sources(flagged_rows(spark, tables_dir), [f.source_system for f in FEEDS])
 
 
 def reject_reason_summary(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -15,9 +15,9 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txlake.config import AMOUNT_CEILING, FEEDS, FeedSpec
+from txlake.config import AMOUNT_CEILING, FEEDS, SETTLED_FEEDS, FeedSpec
 from txlake.operators.conform import collapsed_clean, conform_silver, to_reject_shape
-from txlake.operators.validation import GateError, key_cardinality, reason_counts
+from txlake.operators.validation import GateError, for_every_source, key_cardinality, reason_counts
 from txlake.plans.concurrent import run_together
 from txlake.plans.feeds import flagged_rows, raw_union, run_clock
 from txlake.sources.tables import Warehouse
@@ -63,7 +63,8 @@ def build_silver(spark: SparkSession, tables_dir: str, wh: Warehouse, collapse:
     stored = run_together({"silver": lambda: wh.overwrite(kept, SILVER_TABLE),
                            "rejects": lambda: wh.overwrite(rejected, REJECT_TABLE)})
     silver, rejects = stored["silver"], stored["rejects"]
-    reconciliation = reconcile_counts(feed_row_counts(spark, tables_dir, feeds), rejects)
+    bronze = for_every_source(feed_row_counts(spark, tables_dir, feeds), [f.source_system for f in feeds])
+    reconciliation = reconcile_counts(bronze, rejects)
     cardinality = key_cardinality(silver if not collapse else clean)
     return SilverBuild(silver, rejects, reconciliation, reason_counts(rejects), cardinality)
 
@@ -88,8 +89,8 @@ def reconcile_counts(bronze: DataFrame, rejects: DataFrame, total_label: str = "
 
 
 def silver_unify(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Strict unified silver; fails when a content key repeats among clean rows."""
-    return build_silver(spark, tables_dir, Warehouse.for_run(spark, "silver"), collapse=False).silver
+    """Strict unified silver of the settled exports; fails when a content key repeats among clean rows."""
+    return build_silver(spark, tables_dir, Warehouse.for_run(spark, "silver"), collapse=False, feeds=SETTLED_FEEDS).silver
 
 
 def silver_unify_collapse(spark: SparkSession, tables_dir: str) -> DataFrame:
