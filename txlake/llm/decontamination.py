@@ -15,12 +15,13 @@ counted among the items found.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from txlake.llm.words import ALPHANUMERIC, Words, slices, split_words, texts_of
 
@@ -33,6 +34,7 @@ BLOCK_WORDS = 200_000
 COVERAGE_LIMIT = 0.5
 
 Item = tuple[str | None, list[int]]
+Pass = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
 
 class ItemAutomaton:
@@ -181,15 +183,21 @@ def item_blocks(items: DataFrame, most_words: int = BLOCK_WORDS) -> Iterator[tup
         yield ids, texts
 
 
-def mark_item_words(docs: DataFrame, items: DataFrame, window: int = WINDOW, block_words: int = BLOCK_WORDS) -> DataFrame:
+def mark_item_words(docs: DataFrame, items: DataFrame, window: int = WINDOW, block_words: int = BLOCK_WORDS,
+                    finish: tuple[Pass, StructType] | None = None) -> DataFrame:
     """``docs`` with ``n_words``, ``hit_spans`` (disjoint [first word, word after the last) pairs, flat) and
-    ``hit_items`` (ids of the items whose windows occur)."""
+    ``hit_items`` (ids of the items whose windows occur).
+
+    ``finish``, a step on marked batches and its schema, runs in the workers of the last pass, so that texts
+    need not go through another set of workers.
+    """
     added = "n_words bigint, hit_spans array<bigint>, hit_items array<string>"
     kept = [f for f in docs.schema.fields if f.name not in ("n_words", "hit_spans", "hit_items")]
     marked = docs.select(*[F.col(f"`{f.name}`") for f in kept], F.lit(0).cast("bigint").alias("n_words"),
                          F.array().cast("array<bigint>").alias("hit_spans"), F.array().cast("array<string>").alias("hit_items"))
     schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in kept), added])
-    for block in [*item_blocks(items, block_words)] or [([], [])]:
+    blocks = [*item_blocks(items, block_words)] or [([], [])]
+    for block in blocks:
 
         def run(batches: Iterator[pa.RecordBatch], block=block) -> Iterator[pa.RecordBatch]:
             matcher = ItemMatcher(*block, window)
@@ -219,6 +227,8 @@ def mark_item_words(docs: DataFrame, items: DataFrame, window: int = WINDOW, blo
                     "hit_items": pa.array([sorted(x - {None}) for x in found], pa.list_(pa.string()))}
                 yield pa.RecordBatch.from_arrays([*columns.values()], [*columns])
 
+        if finish and block is blocks[-1]:
+            return marked.mapInArrow(lambda batches, mark=run: finish[0](mark(batches)), finish[1])
         marked = marked.mapInArrow(run, schema)
     return marked
 
@@ -235,23 +245,24 @@ def remove_item_passages(docs: DataFrame, items: DataFrame, coverage_limit: floa
     Other documents keep their text byte for byte, and all columns keep their places.
     """
     schema = docs.schema
-    marked = mark_item_words(docs, items, window)
-    kept = marked.where(hit_words() <= coverage_limit * F.col("n_words"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
-            texts = batch.column("text").to_pylist()
-            spans = batch.column("hit_spans").to_pylist()
-            for i in (i for i, s in enumerate(spans) if s):
-                raw, words = texts[i].encode(), words_of(pa.array([texts[i]]))
-                at, left = 0, []
-                for a, b in zip(spans[i][::2], spans[i][1::2], strict=True):
+        for batch in batches:
+            spans = {i: s for i, s in enumerate(batch.column("hit_spans").to_pylist()) if s}
+            kept = np.ones(batch.num_rows, dtype=bool)
+            texts = batch.column("text").to_pylist() if spans else []
+            for i, flat in spans.items():
+                words = words_of(pa.array([texts[i]]))
+                kept[i] = sum(flat[1::2]) - sum(flat[::2]) <= coverage_limit * len(words.names)
+                raw, at, left = texts[i].encode(), 0, []
+                for a, b in zip(flat[::2], flat[1::2], strict=True):
                     left.append(raw[at:words.start[a]])
                     at = words.end[b - 1]
                 texts[i] = b"".join([*left, raw[at:]]).decode()
-            yield pa.RecordBatch.from_arrays([pa.array(texts, pa.string()) if n == "text" else batch.column(n) for n in schema.names], schema.names)
+            columns = [pa.array(texts, pa.string()) if spans and n == "text" else batch.column(n) for n in schema.names]
+            yield pa.RecordBatch.from_arrays(columns, schema.names).filter(pa.array(kept))
 
-    return kept.mapInArrow(cut, schema)
+    return mark_item_words(docs, items, window, finish=(cut, schema))
 
 
 def item_overlap_report(docs: DataFrame, items: DataFrame) -> DataFrame:
