@@ -3,8 +3,8 @@
 The network reads a word's bytes in both directions and gives every byte
 position a probability for each language; a document's probabilities are the
 means over all positions of its words. Words are stretches of letters, with A-Z
-in lower case. Since the network starts afresh at each word, a task scores each
-distinct word once and weighs it by its occurrences.
+in lower case. Since the network starts afresh at each word, a task keeps the
+scores of the words it has read and reads only new ones.
 
 Training is plain numpy: backpropagation through time on words of a bounded
 sample of labelled documents, with a fixed seed. Null texts and texts without
@@ -14,6 +14,7 @@ labelled document every text is ``und``. Extra columns are ignored.
 
 from __future__ import annotations
 
+import io
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,10 +30,12 @@ LETTERS = np.isin(np.arange(256), [*range(0x61, 0x7B), *range(0x80, 0x100)])
 #: Labelled documents for training: at most so many of each language, none longer than so many bytes.
 SAMPLE_DOCUMENTS = 300
 SAMPLE_BYTES = 20_000
+THINNED = 24_000
 
 HIDDEN = 16
 STEPS = 900
 BATCH_WORDS = 256
+KEPT_WORDS = 500_000  # words whose scores a task keeps; beyond it, it starts afresh
 LONGEST = 32  # bytes read in one go; longer words are read in parts
 
 Network = dict[str, np.ndarray]
@@ -134,46 +137,86 @@ def train(texts: list[str], labels: list[int], languages: int, steps: int = STEP
     return net
 
 
-def document_probabilities(net: Network, texts: pa.Array) -> np.ndarray:
+class WordScores:
+    """Each word's probabilities summed over its positions, then the number of positions, kept for words seen again."""
+
+    def __init__(self, net: Network):
+        self.net = net
+        self.names = np.zeros(0, dtype=np.uint64)
+        self.scores = np.zeros((0, net["V"].shape[1] + 1))
+
+    def _read(self, words: Words, which: np.ndarray) -> np.ndarray:
+        scores = np.zeros((len(which), self.scores.shape[1]))
+        for x, of in parts_of(words, which):
+            p, _ = position_probabilities(self.net, x)
+            for k in range(p.shape[2]):
+                scores[:, k] += np.bincount(of, p[:, :, k].sum(0), len(which))
+            scores[:, -1] += np.bincount(of, minlength=len(which)) * x.shape[1]
+        return scores
+
+    def of(self, words: Words) -> np.ndarray:
+        """The scores of ``words``, one row for each."""
+        names, at, which = np.unique(words.names, return_index=True, return_inverse=True)
+        new = ~np.isin(names, self.names, assume_unique=True)
+        if len(self.names) + new.sum() > KEPT_WORDS:
+            self.names, self.scores, new = self.names[:0], self.scores[:0], np.ones(len(names), dtype=bool)
+        if new.any():
+            joined = np.append(self.names, names[new])
+            order = np.argsort(joined)
+            self.names, self.scores = joined[order], np.append(self.scores, self._read(words, at[new]), axis=0)[order]
+        return self.scores[np.searchsorted(self.names, names)[which]]
+
+
+def document_probabilities(known: WordScores, texts: pa.Array) -> np.ndarray:
     """Mean probabilities over all byte positions of each text; zeros for a text without words."""
     words = split_words(*texts_of(texts), separators=~LETTERS, lower=True)
-    n = net["V"].shape[1]
-    _, at, which = np.unique(words.names, return_index=True, return_inverse=True)
-    scores = np.zeros((len(at), n + 1))  # sums over positions, and the positions
-    for x, of in parts_of(words, at):
-        p, _ = position_probabilities(net, x)
-        for k in range(n):
-            scores[:, k] += np.bincount(of, p[:, :, k].sum(0), len(at))
-        scores[:, n] += np.bincount(of, minlength=len(at)) * x.shape[1]
-    total = np.zeros((len(texts), n + 1))
+    scores = known.of(words)
     doc = np.repeat(np.arange(len(texts)), words.counts)
-    for k in range(n + 1):
-        total[:, k] = np.bincount(doc, scores[which, k], len(texts))
-    return total[:, :n] / np.maximum(total[:, n:], 1)
+    total = np.stack([np.bincount(doc, s, len(texts)) for s in scores.T], axis=1)
+    return total[:, :-1] / np.maximum(total[:, -1:], 1)
 
 
 def labelled_sample(docs: DataFrame, per_language: int = SAMPLE_DOCUMENTS) -> DataFrame:
-    """At most ``per_language`` documents of each language, chosen by a hash of their text."""
-    usable = docs.where(F.col("lang").isNotNull() & (F.octet_length("text") <= SAMPLE_BYTES) & F.col("text").rlike(r"\p{L}"))
-    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("text"), "text"))
+    """At most ``per_language`` documents of each language, chosen by a hash of their text.
+
+    The hash first thins a large table to about ``THINNED`` documents, so few rows are shuffled at any size.
+    """
+    usable = docs.where(F.col("lang").isNotNull())
+    every = usable.count() // THINNED + 1
+    usable = usable.where((F.pmod(F.xxhash64("text"), F.lit(every)) == 0) & (F.octet_length("text") <= SAMPLE_BYTES) & F.col("text").rlike(r"\p{L}"))
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("text", F.lit(1)), "text"))
     return usable.select("text", "lang", place.alias("place")).where(F.col("place") <= per_language).select("text", "lang")
 
 
+def trained_network(labelled: DataFrame) -> tuple[list[str], Network | None]:
+    """The languages of a bounded sample of ``labelled`` and a network that tells them apart, trained in one task."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = sorted(pair for b in batches for pair in zip(b.column("text").to_pylist(), b.column("lang").to_pylist(), strict=True))
+        names = sorted({lang for _, lang in rows})
+        if rows:
+            weights = io.BytesIO()
+            np.savez(weights, **train([t for t, _ in rows], [names.index(lang) for _, lang in rows], len(names)))
+            yield pa.RecordBatch.from_arrays([pa.array([names]), pa.array([weights.getvalue()])], ["names", "weights"])
+
+    found = labelled_sample(labelled).repartition(1).mapInArrow(run, "names array<string>, weights binary").first()
+    return (list(found["names"]), dict(np.load(io.BytesIO(found["weights"])))) if found else ([], None)
+
+
 def identify_languages(docs: DataFrame, labelled: DataFrame) -> DataFrame:
     """``docs`` with ``lang_pred`` and ``score``, learned from ``labelled`` (``text, lang``)."""
-    rows = sorted(tuple(r) for r in labelled_sample(labelled).collect())
-    names = sorted({lang for _, lang in rows})
-    net = train([t for t, _ in rows], [names.index(lang) for _, lang in rows], len(names)) if rows else None
+    names, net = trained_network(labelled)
     fields = [f for f in docs.schema.fields if f.name not in ("lang_pred", "score")]
     kept = [f for f in fields if f.name != "text"]
     schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in kept), "lang_pred string, score double"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text", 4_000_000):
+        scores = WordScores(net) if net is not None else None
+        for batch in slices(batches, "text"):
             known = batch.column("_letters").to_numpy(zero_copy_only=False).astype(bool) & (net is not None)
             best, score = np.full(batch.num_rows, UNKNOWN, dtype=object), np.zeros(batch.num_rows)
             if known.any():
-                p = document_probabilities(net, batch.column("text").filter(pa.array(known)))
+                p = document_probabilities(scores, batch.column("text").filter(pa.array(known)))
                 best[known], score[known] = np.array(names, dtype=object)[p.argmax(1)], np.minimum(p.max(1), 1)
             yield pa.RecordBatch.from_arrays([*(batch.column(f.name) for f in kept), pa.array(best, pa.string()), pa.array(score)],
                                              [*(f.name for f in kept), "lang_pred", "score"])
