@@ -42,15 +42,11 @@ def names(spark, values):
     return spark.createDataFrame([(v,) for v in values], "city_name string")
 
 
-def test_numbering_is_the_same_on_both_paths(spark):
+def test_numbers_follow_byte_order(spark):
     values = [f"c{i:03d}" for i in range(57)] + ["Zeta", "alpha", "تهران"]
-    one_task = dimensions.number_in_order(names(spark, values), "city_name", "k")
-    ranged = dimensions.number_in_order(names(spark, values), "city_name", "k", offset=0, single_task_rows=5)
-    a = sorted((r["city_name"], r["k"]) for r in one_task.collect())
-    b = sorted((r["city_name"], r["k"]) for r in ranged.collect())
-    assert a == b
-    assert sorted(k for _, k in a) == list(range(1, len(values) + 1))
-    assert dict(a)["Zeta"] < dict(a)["alpha"] < dict(a)["تهران"]
+    numbered = dimensions.number_in_order(names(spark, values), "city_name", "k", offset=10)
+    got = {r["city_name"]: r["k"] for r in numbered.collect()}
+    assert got == {v: 11 + i for i, v in enumerate(sorted(values, key=str.encode))}
 
 
 def test_upsert_keeps_keys_and_writes_nothing_new(spark):
@@ -104,7 +100,9 @@ def test_duplicated_dimension_name_fails_parity(spark):
 def test_fact_joins_are_broadcast_and_stay_in_the_jvm(spark):
     silver = silver_rows(spark, [dict(transaction_key="a", status="Success", card_type="Nano", city="Qom",
                                       amount=Decimal("1.00"))])
-    plan = facts.build_fact(silver, label_dims(spark, silver))._jdf.queryExecution().executedPlan().toString()
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="txlake-dim-"))
+    dims = {name: wh.overwrite(dim, name) for name, dim in label_dims(spark, silver).items()}
+    plan = facts.build_fact(silver, dims)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("BroadcastHashJoin") == 3
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 
@@ -113,17 +111,23 @@ def test_rank_ties_share_a_rank(spark):
     rows = ([("Qom", "Success")] * 5 + [("Karaj", "Fail")] * 5 + [("Tabriz", "Fail")] * 3)
     star = spark.createDataFrame([(c, s, Decimal("1.00")) for c, s in rows], "city_name string, status_label string, amount decimal(18,2)")
     want = {"Qom": (1, 3), "Karaj": (1, 1), "Tabriz": (3, 1)}
-    for limit in (1_000, 1):
-        ranked = reports.mart_top_cities(star, single_task_rows=limit)
-        assert {r["city_name"]: (r["rank_by_volume"], r["rank_by_fail_rate"]) for r in ranked.collect()} == want
+    ranked = reports.mart_top_cities(star)
+    assert {r["city_name"]: (r["rank_by_volume"], r["rank_by_fail_rate"]) for r in ranked.collect()} == want
+
+
+def test_ranks_count_larger_values(spark):
+    from txlake.operators.ordering import rank_desc
+    values = [5, 5, 3, 9, 9, 9, 1, None, 3, 7] * 7
+    df = spark.createDataFrame([*enumerate(values)], "i int, v int")
+    order = [v or 0 for v in values]
+    assert {r["i"]: r["r"] for r in rank_desc(df, "v", "r").collect()} == {i: 1 + sum(w > v for w in order) for i, v in enumerate(order)}
 
 
-def test_ranks_agree_on_both_paths(spark):
+def test_ranks_of_mostly_tied_rows(spark):
     from txlake.operators.ordering import rank_desc
-    df = spark.createDataFrame([(i, v) for i, v in enumerate([5, 5, 3, 9, 9, 9, 1, None, 3, 7] * 7)], "i int, v int")
-    small = {r["i"]: r["r"] for r in rank_desc(df, "v", "r").collect()}
-    large = {r["i"]: r["r"] for r in rank_desc(df, "v", "r", single_task_rows=4).collect()}
-    assert small == large
+    df = spark.range(0, 100_000, 1, 8).select(F.when(F.col("id") % 20 == 0, F.col("id")).otherwise(-1).alias("v"))
+    ranked = rank_desc(df, "v", "r")
+    assert ranked.where("v = -1").agg(F.min("r"), F.max("r"), F.count("r")).first() == (5_001, 5_001, 95_000)
 
 
 def test_discount_lift(spark):

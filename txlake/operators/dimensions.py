@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from txlake.config import CALENDAR_END, CALENDAR_START, WEEKEND_DAYS
 from txlake.functions.keys import name_hash
-from txlake.operators.ordering import SINGLE_TASK_ROWS, number_in_order
+from txlake.operators.ordering import number_in_order
 from txlake.sources.tables import Warehouse, shared_dir
 
 # The label dimensions: name, silver label column, member column, key column.
@@ -83,15 +83,9 @@ def all_members(silver: DataFrame) -> DataFrame:
     return stacked.filter(F.col("member_name").isNotNull() & (F.col("member_name") != "")).distinct()
 
 
-def member_counts(silver: DataFrame) -> dict[str, int]:
-    """Number of members of each label dimension, from one aggregation."""
-    return {r["dimension"]: r["n"] for r in all_members(silver).groupBy("dimension").agg(F.count(F.lit(1)).alias("n")).collect()}
-
-
-def rebuild_dimension(names: DataFrame, name_col: str, key_col: str, key_type: str = "int",
-                      single_task_rows: int = SINGLE_TASK_ROWS, rows: int | None = None) -> DataFrame:
+def rebuild_dimension(names: DataFrame, name_col: str, key_col: str, key_type: str = "int") -> DataFrame:
     """Fresh numbering 1..N of distinct names: (key, name)."""
-    numbered = number_in_order(names, name_col, key_col, 0, single_task_rows, rows)
+    numbered = number_in_order(names, name_col, key_col)
     return numbered.select(F.col(key_col).cast(key_type).alias(key_col), name_col)
 
 
@@ -101,7 +95,7 @@ def new_members(names: DataFrame, existing: DataFrame, name_col: str) -> DataFra
 
 
 def upsert_dimension(wh: Warehouse, table: str, names: DataFrame, name_col: str, key_col: str,
-                     key_type: str = "int", single_task_rows: int = SINGLE_TASK_ROWS) -> bool:
+                     key_type: str = "int") -> bool:
     """Append names the stored dimension lacks, keyed after its largest key.
 
     Existing members keep their keys and nothing is deleted. New members are
@@ -120,7 +114,7 @@ def upsert_dimension(wh: Warehouse, table: str, names: DataFrame, name_col: str,
     fresh = fresh.checkpoint()
     if fresh.isEmpty():
         return False
-    numbered = number_in_order(fresh, name_col, key_col, top, single_task_rows)
+    numbered = number_in_order(fresh, name_col, key_col, top)
     wh.append(numbered.select(F.col(key_col).cast(key_type).alias(key_col), name_col), table)
     return True
 

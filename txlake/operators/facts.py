@@ -2,9 +2,9 @@
 
 Calendar and clock keys are computed from the row itself (the calendar is
 generated from the same parameters), so only the three label dimensions
-are joined. Each is broadcast when its row count is under a limit and
-joined by shuffle otherwise; adaptive execution splits a hot label (one
-city can hold a large share of all rows) on the shuffle path.
+are joined. Spark broadcasts those whose stored size in bytes allows it and
+shuffles for others, where adaptive execution splits a hot label (one city
+can hold a large share of all rows).
 """
 
 from __future__ import annotations
@@ -16,31 +16,16 @@ from pyspark.sql import types as T
 from txlake.config import MONEY
 from txlake.operators.dimensions import LABEL_DIMENSIONS, calendar_weekend, date_key
 
-# Largest dimension that is shipped whole to every executor.
-BROADCAST_ROWS = 1_000_000
-
 FACT_COLUMNS = ["transaction_key", "source_system", "source_id", "date_sk", "time_id", "card_id", "location_id",
                 "status_id", "amount", "fees", "discount", "balance_before", "is_debt", "is_weekend",
                 "_source_file", "ingested_at"]
 
 
-def sized_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROWS, rows: int | None = None) -> DataFrame:
-    """``df`` marked for broadcast if it has at most ``max_rows`` rows, else unchanged.
-
-    ``rows`` is the row count when the caller already knows it (it is counted otherwise).
-    """
-    n = df.count() if rows is None else rows
-    return F.broadcast(df) if n <= max_rows else df
-
-
-def lookup_label_keys(silver: DataFrame, dims: dict[str, DataFrame], max_broadcast_rows: int = BROADCAST_ROWS,
-                      dim_rows: dict[str, int] | None = None) -> DataFrame:
+def lookup_label_keys(silver: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
     """Left-join silver to the card, location and status dimensions; a miss keeps the row with a NULL key."""
     out = silver
-    dim_rows = dim_rows or {}
     for dim, label, name, key in LABEL_DIMENSIONS:
-        d = sized_broadcast(dims[dim].select(F.col(name).alias(f"_{dim}_name"), F.col(key).cast("int").alias(key)),
-                            max_broadcast_rows, dim_rows.get(dim))
+        d = dims[dim].select(F.col(name).alias(f"_{dim}_name"), F.col(key).cast("int").alias(key))
         out = out.join(d, F.trim(out[label]) == d[f"_{dim}_name"], "left").drop(f"_{dim}_name")
     return out
 
@@ -49,11 +34,10 @@ def clock_key(hour, minute):
     return F.when(hour.isNotNull() & minute.isNotNull(), hour * 100 + minute)
 
 
-def build_fact(silver: DataFrame, dims: dict[str, DataFrame], max_broadcast_rows: int = BROADCAST_ROWS,
-               dim_rows: dict[str, int] | None = None) -> DataFrame:
+def build_fact(silver: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
     """One fact row per silver row: five keys, measures with 0.00 for missing optional money, calendar weekend flag."""
     zero = F.lit(0).cast(MONEY)
-    keyed = lookup_label_keys(silver, dims, max_broadcast_rows, dim_rows)
+    keyed = lookup_label_keys(silver, dims)
     return keyed.select(
         "transaction_key", "source_system", F.col("id").alias("source_id"),
         date_key(F.col("transaction_date")).alias("date_sk"),
@@ -68,10 +52,9 @@ def build_fact(silver: DataFrame, dims: dict[str, DataFrame], max_broadcast_rows
     )
 
 
-def build_fact_with_surrogate(silver: DataFrame, dims: dict[str, DataFrame],
-                              max_broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
+def build_fact_with_surrogate(silver: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
     """Older fact: the same lookups, a generated unique 64-bit row id, and the source's own weekend flag."""
-    keyed = lookup_label_keys(silver, dims, max_broadcast_rows)
+    keyed = lookup_label_keys(silver, dims)
     return keyed.select(
         F.monotonically_increasing_id().alias("transaction_sk"),
         "transaction_key", F.col("id").alias("transaction_id"),

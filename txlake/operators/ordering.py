@@ -1,10 +1,9 @@
 """Numbers and ranks over a global order, at any size.
 
-A global window (``Window.orderBy`` without ``partitionBy``) runs in one
-task. These helpers use it only below a row limit checked first; above it
-they range-partition the rows, number or rank within each sorted partition
-and add the sizes of the partitions before it. Equal values always land in
-the same range partition, so ties rank together.
+A window over a global order runs in one task. Here the rows are range-partitioned
+instead, counted up within each partition, and raised by what the partitions before
+it hold. Ranks first count the rows of each value, so a value that very many rows
+share is one row by the time the order is cut into partitions.
 """
 
 from __future__ import annotations
@@ -14,49 +13,33 @@ from pyspark.sql import functions as F
 
 from txlake.sources.tables import shared_dir
 
-# Rows a single task may order; beyond this, range partitions with offsets.
-SINGLE_TASK_ROWS = 2_000_000
 
+def _sum_before(rows: str, window: Window) -> Column:
+    return F.coalesce(F.sum(rows).over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
 
-def _ranged(df: DataFrame, order: Column, n: int, single_task_rows: int) -> tuple[DataFrame, DataFrame]:
-    """Rows range-partitioned and sorted by ``order``, tagged with partition id and position; and partition offsets."""
-    parts = n // single_task_rows + 1
+
+def count_before(df: DataFrame, order: list[Column], rows: str, before: str) -> DataFrame:
+    """Add ``before``: the sum of ``rows`` over all earlier rows in ``order``, which must leave no ties."""
     shared_dir(df.sparkSession)
-    ranged = (df.repartitionByRange(parts, order).sortWithinPartitions(order)
-              .withColumn("_pid", F.spark_partition_id())
-              .withColumn("_mid", F.monotonically_increasing_id())
-              .checkpoint())
-    sizes = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first"))
-    before = F.coalesce(F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    dealt = df.repartitionByRange(*order).withColumn("_part", F.spark_partition_id()).checkpoint()
+    parts = dealt.groupBy("_part").agg(F.sum(rows).alias("_rows_in_part"))
+    parts = parts.select("_part", _sum_before("_rows_in_part", Window.orderBy("_part")).alias("_earlier_parts"))
+    within = _sum_before(rows, Window.partitionBy("_part").orderBy(*order))
     # One row per partition: small by construction.
-    return ranged, F.broadcast(sizes.withColumn("_before", before))
-
+    return (dealt.withColumn(before, within).join(F.broadcast(parts), "_part")
+            .withColumn(before, F.col(before) + F.col("_earlier_parts")).drop("_part", "_earlier_parts"))
 
-def number_in_order(df: DataFrame, order_col: str, key_col: str, offset: int = 0,
-                    single_task_rows: int = SINGLE_TASK_ROWS, rows: int | None = None) -> DataFrame:
-    """Add ``key_col`` = offset + 1, 2, ... N in ascending (byte) order of ``order_col`` (distinct values).
 
-    ``rows`` is the row count when the caller already knows it (it is counted otherwise).
-    """
-    n = df.count() if rows is None else rows
-    if n <= single_task_rows:
-        return df.withColumn(key_col, (F.row_number().over(Window.orderBy(order_col)) + F.lit(offset)).cast("long"))
-    ranged, sizes = _ranged(df, F.col(order_col).asc(), n, single_task_rows)
-    return (ranged.join(sizes, "_pid")
-            .withColumn(key_col, (F.col("_mid") - F.col("_first") + 1 + F.col("_before") + F.lit(offset)).cast("long"))
-            .drop("_pid", "_mid", "_n", "_first", "_before"))
+def number_in_order(df: DataFrame, order: str | list[Column], key_col: str, offset: int = 0) -> DataFrame:
+    """Add ``key_col`` = offset + 1, 2, ... N in ``order`` (a column, ascending by bytes, or expressions) without ties."""
+    order = [F.col(order).asc()] if isinstance(order, str) else order
+    placed = count_before(df.withColumn("_one", F.lit(1)), order, "_one", "_before")
+    return placed.withColumn(key_col, (F.col("_before") + 1 + F.lit(offset)).cast("long")).drop("_one", "_before")
 
 
-def rank_desc(df: DataFrame, value: str, rank_col: str, single_task_rows: int = SINGLE_TASK_ROWS,
-              rows: int | None = None) -> DataFrame:
+def rank_desc(df: DataFrame, value: str, rank_col: str) -> DataFrame:
     """Add ``rank_col``: 1 + the number of rows with a larger ``value`` (ties share a rank, the next skips)."""
-    n = df.count() if rows is None else rows
-    order = F.col(value).desc()
-    if n <= single_task_rows:
-        return df.withColumn(rank_col, F.rank().over(Window.orderBy(order)))
-    ranged, sizes = _ranged(df, order, n, single_task_rows)
-    firsts = ranged.groupBy("_pid", value).agg(F.min("_mid").alias("_vfirst"))
-    joined = ranged.join(firsts, (ranged["_pid"] == firsts["_pid"]) & ranged[value].eqNullSafe(firsts[value]))
-    joined = joined.select(ranged["*"], "_vfirst").join(sizes, "_pid")
-    return (joined.withColumn(rank_col, (F.col("_vfirst") - F.col("_first") + 1 + F.col("_before")).cast("int"))
-            .drop("_pid", "_mid", "_n", "_first", "_before", "_vfirst"))
+    counts = df.groupBy(F.col(value).alias("_value")).agg(F.count(F.lit(1)).alias("_rows"))
+    ranks = count_before(counts, [F.col("_value").desc()], "_rows", "_before").select(
+        "_value", (F.col("_before") + 1).cast("int").alias(rank_col))
+    return df.join(ranks, F.col(value).eqNullSafe(F.col("_value"))).drop("_value")

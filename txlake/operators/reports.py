@@ -16,8 +16,8 @@ from pyspark.sql import types as T
 from txlake.config import FAIL_LABELS, IN_PROGRESS_LABELS, SUCCESS_LABELS
 from txlake.functions.keys import mean, percent
 from txlake.operators.cleaning import debt_magnitude
-from txlake.operators.facts import BROADCAST_ROWS, sized_broadcast
-from txlake.operators.ordering import SINGLE_TASK_ROWS, rank_desc
+from txlake.operators.ordering import rank_desc
+from txlake.sources.tables import shared_dir
 
 TOTAL = T.DecimalType(28, 2)
 
@@ -76,12 +76,27 @@ def segment_avg_debt(silver: DataFrame, city: str, statuses: tuple[str, ...]) ->
     return agg.select("city", "status", mean(F.col("debt"), F.col("n"), 6).alias("avg_debt"))
 
 
+def fees_by_city_card(clean: DataFrame) -> DataFrame:
+    """Transactions, fees and their share of the money moved, per city and card scheme; blank labels are left out.
+
+    Copies of a transaction count once, with their highest fee.
+    """
+    once = clean.groupBy("transaction_key", "city", "card_type", "amount").agg(F.max("field").alias("fee"))
+    named = once.where((F.trim("city") != "") & (F.trim("card_type") != ""))
+    agg = named.groupBy(F.col("city").alias("city_name"), F.col("card_type").alias("card_provider")).agg(
+        F.count(F.lit(1)).alias("txn_count"), F.count("fee").alias("fee_count"),
+        F.coalesce(F.sum("fee"), F.lit(0)).cast("decimal(20,0)").alias("fees"),
+        (F.sum(F.when(F.col("fee").isNotNull(), F.abs("amount"))) * 100).cast("decimal(28,0)").alias("base"))
+    # Ten-thousandths of a per cent as a fraction of whole numbers, so that the share is rounded only once.
+    share = F.expr("(fees * 200000000 + base) div (nullif(base, 0) * 2)").cast("decimal(22,0)") / 10_000
+    return agg.select("city_name", "card_provider", "txn_count", "fee_count", F.col("fees").cast(TOTAL).alias("total_fees"),
+                      share.cast("decimal(18,4)").alias("fee_pct"))
+
+
 # ---------------------------------------------------------------- star and marts
 
-def star_join(fact: DataFrame, dims: dict[str, DataFrame], names: list[str],
-              max_broadcast_rows: int = BROADCAST_ROWS, dim_rows: dict[str, int] | None = None) -> DataFrame:
+def star_join(fact: DataFrame, dims: dict[str, DataFrame], names: list[str]) -> DataFrame:
     """Inner-join the fact to the named dimensions on their keys; a NULL key drops the row."""
-    dim_rows = dim_rows or {}
     keys = {"date": "date_sk", "time": "time_id", "card": "card_id", "location": "location_id", "status": "status_id"}
     out = fact
     for name in names:
@@ -92,7 +107,7 @@ def star_join(fact: DataFrame, dims: dict[str, DataFrame], names: list[str],
         elif name == "date":
             dim = dim.select("date_sk", "full_date", "year", "month_name", "day_name",
                              F.col("is_weekend").alias("calendar_weekend"))
-        out = out.join(sized_broadcast(dim, max_broadcast_rows, dim_rows.get(name)), key, "inner")
+        out = out.join(dim, key, "inner")
     return out
 
 
@@ -149,20 +164,19 @@ def mart_weekend_vs_weekday(star: DataFrame) -> DataFrame:
                       percent(F.col("fail_count"), F.col("txn_count")).alias("fail_rate_pct"))
 
 
-def mart_top_cities(star: DataFrame, single_task_rows: int = SINGLE_TASK_ROWS) -> DataFrame:
+def mart_top_cities(star: DataFrame) -> DataFrame:
     """Every city ranked by volume and by unrounded failure rate (ties share a rank).
 
-    Ranks run over the aggregated rows (one per city), through the size-checked ``rank_desc``.
+    Ranks run over the aggregated rows (one per city), which are stored first since both ranks read them.
     """
     o = _outcomes(F.col("status_label"))
     agg = star.groupBy("city_name").agg(
         F.count(F.lit(1)).alias("total_txns"), F.sum("amount").cast(TOTAL).alias("total_volume"),
         o["success_count"].alias("success_count"), o["fail_count"].alias("fail_count"))
     fail_rate = F.try_divide(F.col("fail_count").cast(T.DecimalType(20, 0)), F.col("total_txns").cast(T.DecimalType(20, 0)))
-    agg = agg.withColumn("_fail_rate", fail_rate)
-    n = agg.count()
-    ranked = rank_desc(rank_desc(agg, "total_txns", "rank_by_volume", single_task_rows, n),
-                       "_fail_rate", "rank_by_fail_rate", single_task_rows, n)
+    shared_dir(star.sparkSession)
+    agg = agg.withColumn("_fail_rate", fail_rate).checkpoint()
+    ranked = rank_desc(rank_desc(agg, "total_txns", "rank_by_volume"), "_fail_rate", "rank_by_fail_rate")
     return ranked.select(
         "city_name", "total_txns", "total_volume",
         mean(F.col("total_volume"), F.col("total_txns"), 2).alias("avg_amount"),

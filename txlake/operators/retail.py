@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 from txlake.config import DISCOUNT_BUCKETS, DMY_DATE_SHAPE, ISO_DATE_SHAPE, NO_DISCOUNT, PURCHASE_DATE_RULES, TOP_DISCOUNT_BUCKET
 from txlake.functions.keys import mean, percent, share
 from txlake.functions.parsing import parse_date_by_shape
+from txlake.operators.ordering import number_in_order
 
 TOTAL = T.DecimalType(28, 2)
 RETAIL_COLUMNS = ["user_id", "product_id", "category", "price", "discount_in_percent", "final_price",
@@ -123,6 +124,24 @@ def category_share_in_bucket(rows: DataFrame) -> DataFrame:
                          percent(F.col("item_count"), in_bucket).alias("share_pct"))
 
 
+def discount_by_popularity(rows: DataFrame, groups: int = 4) -> DataFrame:
+    """Discount buckets of items sold, by how well their products sell.
+
+    Products in order of items sold are cut into ``groups`` of equal size (larger ones first); 1 holds the best sellers.
+    """
+    labels = [NO_DISCOUNT, *(label for _, label in DISCOUNT_BUCKETS), TOP_DISCOUNT_BUCKET]
+    bucket = discount_bucket(F.col("discount_in_percent"))
+    products = rows.groupBy("product_id").agg(F.count(F.lit(1)).alias("items"), *[F.count_if(bucket == b).alias(b) for b in labels])
+    placed = number_in_order(products, [F.col("items").desc(), F.col("product_id").asc()], "place")
+    size, larger = divmod(placed.count(), groups)
+    at, edge = F.col("place") - 1, larger * (size + 1)
+    group = F.when(at < edge, F.floor(at / (size + 1))).otherwise(larger + F.floor((at - edge) / max(size, 1))) + 1
+    sums = placed.groupBy(group.cast("int").alias("popularity_group")).agg(F.sum("items").alias("items"), *[F.sum(f"`{b}`").alias(b) for b in labels])
+    long = sums.unpivot(["popularity_group", "items"], [F.col(f"`{b}`") for b in labels], "discount_ranges", "item_count")
+    return long.where("item_count > 0").select("popularity_group", "discount_ranges", "item_count",
+                                               percent(F.col("item_count"), F.col("items")).alias("share_pct"))
+
+
 def earliest_purchases(rows: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` earliest purchases; NULL dates last, ties broken by every other column."""
     order = [F.col(c).asc_nulls_last() for c in ["purchase_date"] + RETAIL_COLUMNS[:-1]]

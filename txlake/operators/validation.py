@@ -115,9 +115,8 @@ def key_cardinality_approx(clean: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 def duplicate_keys(clean: DataFrame, key: str = "transaction_key") -> DataFrame:
     """Keys occurring more than once, with their copies and the number of files they came in."""
-    return (clean.groupBy(key)
-            .agg(F.first("source_system").alias("source_system"),
-                 F.count(F.lit(1)).alias("copies"),
+    return (clean.groupBy(key, "source_system")  # a content key holds its source
+            .agg(F.count(F.lit(1)).alias("copies"),
                  F.count_distinct("_source_file").alias("files"))
             .filter(F.col("copies") > 1))
 

@@ -58,10 +58,13 @@ def clean_rows(spark: SparkSession, tables_dir: str, clock: dt.datetime | None =
 
 
 def collapsed_silver(spark: SparkSession, tables_dir: str, clock: dt.datetime | None = None,
-                     ceiling: Decimal = AMOUNT_CEILING, feeds: tuple[FeedSpec, ...] = FEEDS) -> DataFrame:
+                     ceiling: Decimal = AMOUNT_CEILING, feeds: tuple[FeedSpec, ...] = FEEDS,
+                     city: str | None = None) -> DataFrame:
     """Clean rows, one per ``transaction_key`` (copies share every keyed column; the first file's copy survives).
 
     One hash shuffle on the key, after a map-side limit of one row per key;
-    SHA-256 keys spread evenly over partitions.
+    SHA-256 keys spread evenly over partitions. With ``city``, only its rows are
+    shuffled: copies share their labels.
     """
-    return collapsed_clean(flagged_rows(spark, tables_dir, clock, ceiling, feeds))
+    flagged = flagged_rows(spark, tables_dir, clock, ceiling, feeds)
+    return collapsed_clean(flagged if city is None else flagged.where(F.col("city") == city))

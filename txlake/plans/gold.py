@@ -14,9 +14,9 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
-from txlake.config import CALENDAR_END, CALENDAR_START
+from txlake.config import CALENDAR_START
 from txlake.operators.dimensions import (LABEL_DIMENSIONS, calendar_dimension, clock_dimension, dimension_rows,
-                                         member_counts, members, rebuild_dimension, upsert_dimension)
+                                         members, rebuild_dimension, upsert_dimension)
 from txlake.operators.facts import build_fact
 from txlake.operators.validation import assert_unique, null_key_report, row_parity
 from txlake.plans import sqlbase as q
@@ -39,10 +39,6 @@ class Star:
     fact: DataFrame
     warehouse: Warehouse
     reports: dict[str, DataFrame] = field(default_factory=dict)
-    dim_rows: dict[str, int] = field(default_factory=dict)
-
-
-CALENDAR_ROWS = {"date": (CALENDAR_END - CALENDAR_START).days + 1, "time": 24 * 60}
 
 
 def calendar_dim_jobs(spark: SparkSession, wh: Warehouse) -> dict[str, Callable[[], DataFrame]]:
@@ -54,18 +50,13 @@ def write_calendar_dims(spark: SparkSession, wh: Warehouse) -> dict[str, DataFra
     return run_together(calendar_dim_jobs(spark, wh))
 
 
-def label_dim_jobs(silver: DataFrame, wh: Warehouse, counts: dict[str, int]) -> dict[str, Callable[[], DataFrame]]:
+def label_dim_jobs(silver: DataFrame, wh: Warehouse) -> dict[str, Callable[[], DataFrame]]:
     """Fresh build: members numbered 1..N in byte order, each dimension replaced whole."""
     def job(dim: str, label: str, name: str, key: str) -> Callable[[], DataFrame]:
-        numbered = rebuild_dimension(members(silver, label, name), name, key, rows=counts.get(dim, 0))
-        return lambda: wh.overwrite(numbered, DIM_TABLES[dim])
+        return lambda: wh.overwrite(rebuild_dimension(members(silver, label, name), name, key), DIM_TABLES[dim])
     return {dim: job(dim, label, name, key) for dim, label, name, key in LABEL_DIMENSIONS}
 
 
-def rebuild_label_dims(silver: DataFrame, wh: Warehouse, counts: dict[str, int] | None = None) -> dict[str, DataFrame]:
-    return run_together(label_dim_jobs(silver, wh, counts if counts is not None else member_counts(silver)))
-
-
 def seed_prior_dims(spark: SparkSession, tables_dir: str, wh: Warehouse) -> None:
     """Copy dimension state left by an earlier load into this run's warehouse, if not there yet."""
     tables = TableDir(spark, tables_dir)
@@ -82,7 +73,7 @@ def upsert_label_dims(silver: DataFrame, wh: Warehouse) -> dict[str, bool]:
 
 
 def checked_fact(silver: DataFrame, dims: dict[str, DataFrame], wh: Warehouse,
-                 silver_keys_unique: bool = False, dim_rows: dict[str, int] | None = None) -> tuple[DataFrame, DataFrame]:
+                 silver_keys_unique: bool = False) -> tuple[DataFrame, DataFrame]:
     """Gate, then write the fact; returns it with its NULL-key report.
 
     Left joins never drop rows, so equal row counts mean no join fanned out.
@@ -90,7 +81,7 @@ def checked_fact(silver: DataFrame, dims: dict[str, DataFrame], wh: Warehouse,
     parity therefore already proves the fact's keys unique, and the shuffle
     of every key is skipped.
     """
-    fact = build_fact(silver, dims, dim_rows=dim_rows)
+    fact = build_fact(silver, dims)
     row_parity(silver.count(), fact.count(), ("silver", "fact"))
     if not silver_keys_unique:
         assert_unique(fact.select("transaction_key"), "transaction_key", "the fact")
@@ -107,20 +98,16 @@ def build_star(spark: SparkSession, tables_dir: str, wh: Warehouse | None = None
     """
     wh = wh or Warehouse.for_run(spark, "gold")
     silver = build_silver(spark, tables_dir, wh, collapse=True, clock=clock).silver
-    rows = dict(CALENDAR_ROWS)
     if prior_dims:
         dims = write_calendar_dims(spark, wh)
         seed_prior_dims(spark, tables_dir, wh)
         upsert_label_dims(silver, wh)
         dims.update({dim: wh.read(DIM_TABLES[dim]) for dim, _, _, _ in LABEL_DIMENSIONS})
-        rows.update(wh.read_counts({dim: DIM_TABLES[dim] for dim, _, _, _ in LABEL_DIMENSIONS}))
     else:
-        counts = member_counts(silver)
-        dims = run_together({**calendar_dim_jobs(spark, wh), **label_dim_jobs(silver, wh, counts)})
-        rows.update({dim: counts.get(dim, 0) for dim, _, _, _ in LABEL_DIMENSIONS})
-    fact, nulls = checked_fact(silver, dims, wh, silver_keys_unique=True, dim_rows=rows)
+        dims = run_together({**calendar_dim_jobs(spark, wh), **label_dim_jobs(silver, wh)})
+    fact, nulls = checked_fact(silver, dims, wh, silver_keys_unique=True)
     counts = wh.row_counts([*DIM_TABLES.values(), FACT_TABLE])
-    return Star(silver, dims, fact, wh, {"null_keys": nulls, "row_counts": counts}, rows)
+    return Star(silver, dims, fact, wh, {"null_keys": nulls, "row_counts": counts})
 
 
 def gold_star_build(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -57,6 +57,11 @@ def earliest_purchases(spark: SparkSession, tables_dir: str) -> DataFrame:
     return retail.earliest_purchases(retail_rows(spark, tables_dir))
 
 
+def discount_by_product_popularity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether best-selling products get other discounts than slow ones."""
+    return retail.discount_by_popularity(retail_rows(spark, tables_dir))
+
+
 def date_format_census(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Staged purchase dates counted by textual shape."""
     stage = staging(spark, tables_dir)
@@ -151,3 +156,13 @@ SELECT purchase_date AS purchase_date_raw, {_REPAIRED} AS purchase_date, count(*
 
 DISCOUNT_BUCKETS_SQL = f"""
 SELECT discount_in_percent, {_BUCKET} AS discount_ranges, count(*) AS rows FROM ecom_staging GROUP BY 1"""
+
+POPULARITY_DISCOUNTS_SQL = f"""
+WITH products AS (SELECT product_id, ntile(4) OVER (ORDER BY count(*) DESC, product_id) AS popularity_group FROM ecom_staging GROUP BY product_id),
+items AS (
+  SELECT popularity_group, CASE WHEN coalesce(discount_in_percent, 0) = 0 THEN 'No discount' WHEN discount_in_percent <= 10 THEN 'Low discount'
+         WHEN discount_in_percent <= 25 THEN 'Medium discount' ELSE 'High discount' END AS discount_ranges
+  FROM ecom_staging JOIN products USING (product_id)),
+counts AS (SELECT popularity_group, discount_ranges, count(*) AS item_count FROM items GROUP BY ALL)
+SELECT CAST(popularity_group AS INTEGER) AS popularity_group, discount_ranges, item_count,
+       {q.pct('item_count', 'sum(item_count) OVER (PARTITION BY popularity_group)')} AS share_pct FROM counts"""

@@ -5,14 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from txlake.config import FEEDS
 from txlake.operators import dimensions, profiling, reports
 from txlake.operators.facts import build_fact, build_fact_with_surrogate
 from txlake.plans import sqlbase as q
-from txlake.plans.feeds import clean_rows, collapsed_silver
+from txlake.plans.feeds import clean_rows, collapsed_silver, flagged_rows
 from txlake.plans.gold import PRIOR_TABLES
-from txlake.sources.tables import TableDir, shared_dir
+from txlake.sources.tables import TableDir, Warehouse, shared_dir
 
 TEHRAN, SUCCESS, FAIL = "Tehran", "Success", "Fail"
+EXTRA_SOURCE = "trx_extra_10k"
 
 
 def amount_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -36,15 +38,15 @@ def count_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def segment_count(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.segment_count(collapsed_silver(spark, tables_dir), TEHRAN, SUCCESS)
+    return reports.segment_count(collapsed_silver(spark, tables_dir, city=TEHRAN), TEHRAN, SUCCESS)
 
 
 def segment_avg_debt(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.segment_avg_debt(collapsed_silver(spark, tables_dir), TEHRAN, (SUCCESS, FAIL))
+    return reports.segment_avg_debt(collapsed_silver(spark, tables_dir, city=TEHRAN), TEHRAN, (SUCCESS, FAIL))
 
 
 def filter_by_status(spark: SparkSession, tables_dir: str) -> DataFrame:
-    rows = reports.filter_equal(collapsed_silver(spark, tables_dir), {"city": TEHRAN, "status": SUCCESS})
+    rows = reports.filter_equal(collapsed_silver(spark, tables_dir, city=TEHRAN), {"city": TEHRAN, "status": SUCCESS})
     return rows.select("transaction_key", "source_system", "city", "status", "amount")
 
 
@@ -66,9 +68,8 @@ def dim_rebuild(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Members numbered 1..N per dimension in byte order of name."""
     shared_dir(spark)
     found = dimensions.all_members(member_source(spark, tables_dir)).checkpoint()
-    counts = {r["dimension"]: r["n"] for r in found.groupBy("dimension").agg(F.count(F.lit(1)).alias("n")).collect()}
     dims = {dim: dimensions.rebuild_dimension(found.filter(F.col("dimension") == dim).select(F.col("member_name").alias(name)),
-                                              name, key, rows=counts.get(dim, 0))
+                                              name, key)
             for dim, _, name, key in dimensions.LABEL_DIMENSIONS}
     return dimensions.dimension_rows(dims, "int")
 
@@ -92,10 +93,10 @@ def near_duplicate_dimension_values(spark: SparkSession, tables_dir: str) -> Dat
 
 
 def _silver_and_dims(spark: SparkSession, tables_dir: str):
-    """Collapsed silver and its rebuilt dimensions, pinned in the shared checkpoint folder."""
-    shared_dir(spark)
-    silver = collapsed_silver(spark, tables_dir).checkpoint()
-    dims = {dim: dimensions.rebuild_dimension(dimensions.members(silver, label, name), name, key).checkpoint()
+    """Collapsed silver and its rebuilt dimensions, stored as tables of this run."""
+    wh = Warehouse.for_run(spark, "fact")
+    silver = wh.overwrite(collapsed_silver(spark, tables_dir), "silver")
+    dims = {dim: wh.overwrite(dimensions.rebuild_dimension(dimensions.members(silver, label, name), name, key), f"dim_{dim}")
             for dim, label, name, key in dimensions.LABEL_DIMENSIONS}
     return silver, dims
 
@@ -110,8 +111,25 @@ def fact_with_surrogate(spark: SparkSession, tables_dir: str) -> DataFrame:
     return build_fact_with_surrogate(silver, dims)
 
 
+def fees_by_city_card(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fees of the extra feed, which its export calls ``field``, per city and card scheme."""
+    extra = tuple(f for f in FEEDS if f.source_system == EXTRA_SOURCE)
+    return reports.fees_by_city_card(flagged_rows(spark, tables_dir, feeds=extra).where(F.col("reject_reason").isNull()))
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
+CITY_CARD_FEES_SQL = f"""WITH {q.FEED_ROWS}, {q.PARSED_ROWS}, {q.DERIVED_ROWS}, {q.FLAGGED_ROWS}, transactions AS (
+  SELECT transaction_key, any_value(city) AS city_name, any_value(card_type) AS card_provider, any_value(amount) AS amount,
+         max(field) AS fee
+  FROM flagged_rows WHERE reject_reason IS NULL AND source_system = 'trx_extra_10k' GROUP BY transaction_key), totals AS (
+  SELECT city_name, card_provider, count(*) AS txn_count, count(fee) AS fee_count, CAST(coalesce(sum(fee), 0) AS HUGEINT) AS fees,
+         {q.cents('sum(CASE WHEN fee IS NOT NULL THEN abs(amount) END)')} AS base
+  FROM transactions WHERE trim(city_name) <> '' AND trim(card_provider) <> '' GROUP BY city_name, card_provider)
+SELECT city_name, card_provider, txn_count, fee_count, CAST(fees AS DECIMAL(28,2)) AS total_fees,
+       CAST(CASE WHEN base <> 0 THEN CAST((2 * fees * 100000000 + base) // (2 * base) AS DECIMAL(38,0)) * {q.unit(4)} END
+            AS DECIMAL(18,4)) AS fee_pct FROM totals"""
+
 AMOUNT_BY_LABEL_SQL = f"""{q.SILVER_CTES}
 SELECT 'city' AS dimension, city AS value, CAST(sum(amount) AS DECIMAL(28,2)) AS total_amount FROM silver GROUP BY city
 UNION ALL SELECT 'card_type', card_type, CAST(sum(amount) AS DECIMAL(28,2)) FROM silver GROUP BY card_type

@@ -111,12 +111,6 @@ class Warehouse:
         """Materialise a SQL query as the table, replacing any earlier version."""
         return self.overwrite(self.spark.sql(query), name)
 
-    def read_counts(self, tables: dict[str, str]) -> dict[str, int]:
-        """Row counts of stored tables, by label, from one job."""
-        counts = reduce(DataFrame.unionByName, [self.read(t).agg(F.count(F.lit(1)).alias("n")).select(
-            F.lit(label).alias("label"), "n") for label, t in tables.items()])
-        return {r["label"]: r["n"] for r in counts.collect()}
-
     def row_counts(self, names: list[str]) -> DataFrame:
         """One row per table: ``table_name``, ``rows``."""
         counts = [self.read(n).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(n).alias("table_name"), "rows")
