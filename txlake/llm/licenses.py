@@ -75,7 +75,9 @@ def find_licenses(docs: DataFrame, known: DataFrame) -> DataFrame:
     text = F.col("text").cast("string")
     lines = F.transform(F.filter(F.split(text, "\n"), lambda x: F.btrim(x) != ""), lambda x: F.struct(x.alias("text"), F.lit(False).alias("whole")))
     units = docs.select("doc_id", F.explode(F.concat(F.array(F.struct(text.alias("text"), F.lit(True).alias("whole"))), lines)).alias("unit"))
-    hashed = units.select("doc_id", "unit.whole", F.sha2(normalised(F.col("unit.text")), 256).alias("digest"))
+    # Never null, so that the join adds no filter that would normalise every text a second time.
+    digest = F.coalesce(F.sha2(normalised(F.col("unit.text")), 256), F.lit(""))
+    hashed = units.select("doc_id", "unit.whole", digest.alias("digest"))
     return hashed.join(known, "digest").groupBy("doc_id", "license_id").agg(
         F.max("whole").alias("whole_text"), F.count_if(~F.col("whole")).alias("n_lines"))
 
