@@ -7,7 +7,7 @@ in lower case. Since the network starts afresh at each word, a task keeps the
 scores of the words it has read and reads only new ones.
 
 Training is plain numpy: backpropagation through time on words of a bounded
-sample of labelled documents, with a fixed seed. Null texts and texts without
+sample of each language's distinct texts, with a fixed seed. Null texts and texts without
 letters are ``und`` with score 0. Repeated rows get equal labels. Without any
 labelled document every text is ``und``. Extra columns are ignored.
 """
@@ -27,10 +27,9 @@ from txlake.llm.words import Words, slices, split_words, texts_of
 UNKNOWN = "und"
 LETTERS = np.isin(np.arange(256), [*range(0x61, 0x7B), *range(0x80, 0x100)])
 
-#: Labelled documents for training: at most so many of each language, none longer than so many bytes.
+#: Distinct texts for training: at most so many of each language, and of each at most so many characters.
 SAMPLE_DOCUMENTS = 300
-SAMPLE_BYTES = 20_000
-THINNED = 24_000
+SAMPLE_CHARACTERS = 20_000
 
 HIDDEN = 16
 STEPS = 900
@@ -177,15 +176,17 @@ def document_probabilities(known: WordScores, texts: pa.Array) -> np.ndarray:
 
 
 def labelled_sample(docs: DataFrame, per_language: int = SAMPLE_DOCUMENTS) -> DataFrame:
-    """At most ``per_language`` documents of each language, chosen by a hash of their text.
+    """At most ``per_language`` distinct texts of each language, chosen by a hash, from their first letter on.
 
-    The hash first thins a large table to about ``THINNED`` documents, so few rows are shuffled at any size.
+    A language with fewer texts keeps them all. Only hashes are shuffled before the choice, and long texts are cut.
     """
-    usable = docs.where(F.col("lang").isNotNull())
-    every = usable.count() // THINNED + 1
-    usable = usable.where((F.pmod(F.xxhash64("text"), F.lit(every)) == 0) & (F.octet_length("text") <= SAMPLE_BYTES) & F.col("text").rlike(r"\p{L}"))
-    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("text", F.lit(1)), "text"))
-    return usable.select("text", "lang", place.alias("place")).where(F.col("place") <= per_language).select("text", "lang")
+    named = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select("lang", F.xxhash64("text").alias("name"), "text")
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("name"))
+    chosen = named.select("lang", "name").distinct().withColumn("place", place).where(F.col("place") <= per_language).drop("place")
+    cut = F.substring(F.regexp_replace("text", r"^\P{L}++", ""), 1, SAMPLE_CHARACTERS)
+    # The chosen names are few: so many hashes for each language.
+    texts = named.join(F.broadcast(chosen), ["lang", "name"], "left_semi").select("lang", "name", cut.alias("text"))
+    return texts.groupBy("lang", "name").agg(F.min("text").alias("text")).select("text", "lang")
 
 
 def trained_network(labelled: DataFrame) -> tuple[list[str], Network | None]:
