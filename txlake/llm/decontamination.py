@@ -6,11 +6,12 @@ window as a whole. The automaton holds every stretch of every item, so reading
 a document word by word gives the longest stretch of any item that ends at each
 word, and from it the windows that end there.
 
-The items are split into blocks of a bounded number of words. Tasks hold the
-automaton of one block; further blocks are further passes over the documents.
-Nothing is shuffled. Null or wordless texts have no words and no hits; null or
-wordless items match nothing; an item without an id hits words but is not
-counted among the items found.
+The items are split into blocks of a bounded number of words. Each block is a
+pass of its own over the documents, stored before the next one starts, so a task
+never holds more than one automaton and the driver never more than one block's
+texts. Documents are not shuffled. Null or wordless texts have no words and no
+hits; null or wordless items match nothing; an item without an id hits words but
+is not counted among the items found.
 """
 
 from __future__ import annotations
@@ -24,12 +25,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from txlake.llm.words import ALPHANUMERIC, Words, slices, split_words, texts_of
+from txlake.sources.tables import Warehouse
 
 WINDOW = 10
 
 #: Words of test items that one automaton holds at most (about 1 KB a word in each Python worker).
 BLOCK_WORDS = 200_000
 
+#: Items are dealt by hash into so many parts for each block's worth of words; a block is a run of parts.
+BLOCK_PARTS = 64
+
 #: Documents with a larger share of words from test items are dropped whole.
 COVERAGE_LIMIT = 0.5
 
@@ -166,21 +171,26 @@ class ItemMatcher:
                 yield a + start, a + end, items
 
 
-def item_blocks(items: DataFrame, most_words: int = BLOCK_WORDS) -> Iterator[tuple[list[str | None], list[str | None]]]:
-    """Ids and texts of the test items, in blocks of at most ``most_words`` words (one longer item is a block)."""
-    ids: list[str | None] = []
-    texts: list[str | None] = []
-    size = 0
-    for row in items.select(F.col("item_id").cast("string"), F.col("text").cast("string")).toLocalIterator():
-        n = len((row["text"] or "").split()) + 1
-        if ids and size + n > most_words:
-            yield ids, texts
-            ids, texts, size = [], [], 0
-        ids.append(row["item_id"])
-        texts.append(row["text"])
-        size += n
-    if ids:
-        yield ids, texts
+def item_blocks(items: DataFrame, store: Warehouse, most_words: int = BLOCK_WORDS) -> list[DataFrame]:
+    """The distinct test items (``item_id, text``) in blocks of at most ``most_words`` words.
+
+    Only a part that is larger by itself, such as one very long item, makes a larger block.
+    """
+    n_words = F.regexp_count("text", F.lit(r"[0-9A-Za-z\x{80}-\x{10FFFF}]+"))
+    items = items.select(F.col("item_id").cast("string"), F.col("text").cast("string")).distinct()
+    stored = store.overwrite(items.select("*", n_words.cast("bigint").alias("n_words")).where("n_words > 0"), "items")
+    total = stored.agg(F.sum("n_words")).first()[0] or 0
+    if total <= most_words:
+        return [stored]
+    part = F.pmod(F.xxhash64("item_id", "text"), F.lit(BLOCK_PARTS * (total // most_words + 1)))
+    parts = store.overwrite(stored.withColumn("part", part), "item_parts")
+    starts, size = [0], 0
+    for row in parts.groupBy("part").agg(F.sum("n_words").alias("n")).orderBy("part").toLocalIterator():
+        if size and size + row["n"] > most_words:
+            starts.append(row["part"])
+            size = 0
+        size += row["n"]
+    return [parts.where((F.col("part") >= a) & (F.col("part") < b)) for a, b in zip(starts, [*starts[1:], 1 << 62], strict=True)]
 
 
 def mark_item_words(docs: DataFrame, items: DataFrame, window: int = WINDOW, block_words: int = BLOCK_WORDS,
@@ -189,15 +199,18 @@ def mark_item_words(docs: DataFrame, items: DataFrame, window: int = WINDOW, blo
     ``hit_items`` (ids of the items whose windows occur).
 
     ``finish``, a step on marked batches and its schema, runs in the workers of the last pass, so that texts
-    need not go through another set of workers.
+    need not go through another set of workers. Passes before the last are stored in turn in two tables.
     """
+    store = Warehouse.for_run(docs.sparkSession, "test-set-passages")
     added = "n_words bigint, hit_spans array<bigint>, hit_items array<string>"
     kept = [f for f in docs.schema.fields if f.name not in ("n_words", "hit_spans", "hit_items")]
     marked = docs.select(*[F.col(f"`{f.name}`") for f in kept], F.lit(0).cast("bigint").alias("n_words"),
                          F.array().cast("array<bigint>").alias("hit_spans"), F.array().cast("array<string>").alias("hit_items"))
     schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in kept), added])
-    blocks = [*item_blocks(items, block_words)] or [([], [])]
-    for block in blocks:
+    blocks = item_blocks(items, store, block_words)
+    for turn, rows in enumerate(blocks, 1):
+        texts = rows.select("item_id", "text").toArrow()
+        block = texts.column("item_id").to_pylist(), texts.column("text").to_pylist()
 
         def run(batches: Iterator[pa.RecordBatch], block=block) -> Iterator[pa.RecordBatch]:
             matcher = ItemMatcher(*block, window)
@@ -227,10 +240,9 @@ def mark_item_words(docs: DataFrame, items: DataFrame, window: int = WINDOW, blo
                     "hit_items": pa.array([sorted(x - {None}) for x in found], pa.list_(pa.string()))}
                 yield pa.RecordBatch.from_arrays([*columns.values()], [*columns])
 
-        if finish and block is blocks[-1]:
-            return marked.mapInArrow(lambda batches, mark=run: finish[0](mark(batches)), finish[1])
-        marked = marked.mapInArrow(run, schema)
-    return marked
+        if turn < len(blocks):
+            marked = store.overwrite(marked.mapInArrow(run, schema), f"marked_{turn % 2}")
+    return marked.mapInArrow(lambda batches: finish[0](run(batches)), finish[1]) if finish else marked.mapInArrow(run, schema)
 
 
 def hit_words(spans: str = "hit_spans") -> F.Column:
