@@ -1,8 +1,10 @@
 """Personal data in texts replaced by keyed surrogates of the same kind and format.
 
-Addresses, phone numbers, card numbers, IP addresses, secrets and names after a
-form of address are found by pattern. Each is enciphered character by character
-class: digits become digits, vowels vowels, capitals capitals, and punctuation
+Addresses, phone, account, identity and card numbers, IP addresses and secrets are
+found by pattern. So are names after a form of address, and listed given names
+before a surname; the words of a name found once are replaced in the whole text.
+Not found are names that never stand so, and other spellings or inflected forms of
+names, except an added s. Each finding is enciphered character by character class: digits become digits, vowels vowels, capitals capitals, and punctuation
 stays, so a surrogate has the script and format of its original. Given names
 from the lists below become other names of the same gender and script.
 
@@ -30,6 +32,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from txlake.llm.quality import STOP_WORDS
 from txlake.llm.words import slices
 
 KEY_SETTING = "spark.txlake.surrogateKey"
@@ -49,22 +52,43 @@ GIVEN_NAMES = (
     "علی رضا محمد حسین مهدی امیر سعید حمید".split(),
 )
 
-_NAME = r"[^\W\d_a-z][^\W\d_]{1,30}"
+#: Forms of address before a name.
+TITLES = (r"Mr\.?|Mrs\.?|Ms\.?|Dr\.?|Prof\.|Herrn?|Frau|Señora?|Sra?\.|Madame|Mme|Monsieur|"
+          r"[Гг]осподин|[Гг]оспожа|آقای|خانم|دکتر")
+
+_LOWER = "".join(c for c in map(chr, range(0x61, 0x530)) if c.islower())
+_WORD = rf"[^\W\d_{_LOWER}][^\W\d_]{{1,30}}"
+_NAME = rf"(?:[OD]['’])?{_WORD}(?:-{_WORD})*"
+_PARTICLES = r"(?:(?:von|van|zu|de|der|den|del|du|di|da|la|le|bin) ){0,3}"
+_CASED = "|".join(n for names in GIVEN_NAMES[:4] for n in names)
+_PERSIAN = "|".join(n for names in GIVEN_NAMES[4:] for n in names)
+_FULL_NAME = (rf"(?:(?:{_CASED})[ -])+{_PARTICLES}{_NAME}"
+              rf"|(?:(?:{_PERSIAN}) )+[^\W\d_]{{2,20}}(?:ی|زاده|پور|نژاد|نیا|فر|یان)(?!\w)")
 PATTERNS = {
     "email": r"(?<![\w.%+-])[\w.%+-]{1,64}@(?:[\w-]{1,63}\.){1,8}[A-Za-z]{2,24}",
+    "key": r"(?<![0-9A-Za-z])(?:A[KS]IA[0-9A-Z]{16}|gh[pousr]_[0-9A-Za-z]{36,251}|github_pat_\w{22,251}|glpat-[\w-]{20,64}|AIza[\w-]{35}"
+           r"|xox[abeprs]-[0-9A-Za-z-]{10,251}|[sr]k[_-](?:(?:live|test|proj)[_-])?[0-9A-Za-z]{20,251})(?![0-9A-Za-z])",
     "secret": r"(?<=[\"'=: ])(?=[A-Za-z]{0,39}\d)(?=\d{0,39}[A-Za-z])[0-9A-Za-z]{32,128}(?![0-9A-Za-z])",
+    "account": r"(?<![0-9A-Za-z])[A-Z]{2}\d\d(?=(?:[ A-Z]{0,6}\d){6})(?: ?[0-9A-Z]{4}){2,7}(?: ?[0-9A-Z]{1,3})?(?![0-9A-Za-z])",
     "ip": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)\.){3}(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)(?!\d|\.\d)",
-    "phone": r"\+\d{1,3}[ .-]?\(?\d{2,4}\)?(?:[ .-]?\d{2,4}){2,4}(?!\d)|\(\d{3}\) ?\d{3}[ .-]\d{4}(?!\d)|(?<![\d.-])\d{3}[.-]\d{3}[.-]\d{4}(?![\d-])",
+    "phone": r"\+\d{1,3}[ .-]?\(?\d{2,4}\)?(?:[ .-]?\d{2,4}){2,4}(?!\d)|\(\d{3}\) ?\d{3}[ .-]\d{4}(?!\d)|(?<![\d.-])\d{3}[.-]\d{3}[.-]\d{4}(?![\d-])"
+             r"|(?<![\d.,+-])(?<!\d )[6-9]\d\d \d\d \d\d \d\d(?! ?\d)",
+    # Numbers with a leading 0 and at least 9 digits, other than dates.
+    "national": r"(?<![\w.,+/-])\(?0(?!\d[./-]\d\d[./-]\d{4}(?!\d))(?=(?:[ ./()-]{0,3}\d){8})"
+                r"(?:\d(?:[ ./-]?\d\d){4}(?!\d)|\d{1,4}\)?(?: ?[/-] ?| )?\d{2,9}(?!\d)(?:[ -]\d{2,4}(?!\d)){0,3})",
+    "identity": r"(?<![\w-])\d{3}-\d\d-\d{4}(?![\w-])",
     "card": r"(?<![\d.+-])\d(?:[ -]?\d){12,18}(?!\d)",
-    "name": rf"(?<=\b(?:Mr|Ms|Dr)\. ){_NAME}(?: {_NAME})?|(?<=\bMrs\. ){_NAME}(?: {_NAME})?|(?<=\bHerr ){_NAME}(?: {_NAME})?|(?<=\bFrau ){_NAME}(?: {_NAME})?"
-            rf"|(?<=\bSeñor ){_NAME}(?: {_NAME})?|(?<=\bSeñora ){_NAME}(?: {_NAME})?|(?<=\bMadame ){_NAME}(?: {_NAME})?|(?<=\bMonsieur ){_NAME}(?: {_NAME})?",
+    "name": rf"(?<!\w)(?:(?:{TITLES}) )+(?P<titled>{_FULL_NAME}|{_PARTICLES}{_NAME}(?: (?!(?:{TITLES}) ){_PARTICLES}{_NAME})?)|(?<!\w)(?:{_FULL_NAME})",
 }
 
+#: Words that may follow a name with a capital and are no part of it.
+NO_NAMES = frozenset(w.capitalize() for w in STOP_WORDS)
+
 #: Addresses of local networks, which stay local.
 PRIVATE_NETWORKS = tuple(map(ipaddress.ip_network, ("10.0.0.0/8", "172.16.0.0/12", "192.168.0.0/16")))
 
 #: What every finding has in it, to pass over other texts quickly.
-HINT = r"[0-9@]|(?:Mr|Ms|Dr|Mrs)\. |Herr |Frau |Señora? |Madame |Monsieur "
+HINT = rf"[0-9@]|gh[pousr]_|xox|(?:{TITLES}) |(?:{_CASED})[ -]|(?:{_PERSIAN}) "
 
 
 class Permutation:
@@ -107,6 +131,11 @@ def passes_check_digit(number: str) -> bool:
     return sum(d if i % 2 == 0 else sum(divmod(2 * d, 10)) for i, d in enumerate(digits)) % 10 == 0
 
 
+def account_check(country: str, number: str) -> int:
+    """The two check digits of an international bank account number."""
+    return 98 - int("".join(str(int(c, 36)) for c in number + country + "00" if c != " ")) % 97
+
+
 class Surrogates:
     """Surrogates under one key."""
 
@@ -158,11 +187,41 @@ class Surrogates:
             return self._until_alike(value, self._address, lambda v: any(ipaddress.ip_address(v) in n for n in PRIVATE_NETWORKS))
         if kind == "secret":
             return self._encipher(kind, value, HEX_CLASSES)
-        return " ".join(self._name(w) for w in value.split(" "))
+        if kind == "key":
+            prefix = re.match(r"A[KS]IA|AIza|github_pat_|[a-z]+[_-](?:(?:live|test|proj)[_-])?", value).end()
+            return value[:prefix] + self._encipher(kind, value[prefix:], HEX_CLASSES)
+        if kind == "account":
+            number = self._encipher(kind + value[:2], value[4:])
+            check = (int(value[2:4]) - account_check(value[:2], value[4:]) + account_check(value[:2], number)) % 100
+            return f"{value[:2]}{check:02d}{number}"
+        if kind == "national":
+            at = value.index("0") + 1
+            return value[:at] + self._encipher(kind, value[at:])
+        if kind == "identity":
+            return self._encipher(kind, value)
+        return re.sub(r"[^\W\d_]{2,}", lambda m: m[0] if m[0][0].islower() else self._name(m[0]), value)
+
+    def _findings(self, text: str) -> list[tuple[int, int, str]]:
+        """Where personal data begins and ends, and its kind, in order."""
+        found = []
+        for m in self.pattern.finditer(text):
+            kind = next(k for k in PATTERNS if m[k] is not None)
+            found.append((*m.span("titled" if m["titled"] else kind), kind))
+        names = {w for a, b, kind in found if kind == "name" for w in re.findall(r"[^\W\d_]{2,}", text[a:b]) if not w[0].islower()} - NO_NAMES
+        if names:
+            word = "|".join(sorted(names, key=lambda w: (-len(w), w)))
+            mention = re.compile(rf"(?<!\w)(?:{word})(?:[ -](?:{word}))*(?=s?(?!\w))")
+            gaps = zip([0, *(b for _, b, _ in found)], [*(a for a, _, _ in found), len(text)], strict=True)
+            found += [(*m.span(), "name") for a, b in gaps for m in mention.finditer(text, a, b)]
+        return sorted(found)
 
     def mask(self, text: str) -> tuple[str, int]:
         """The text with surrogates, and how many."""
-        return self.pattern.subn(lambda m: self.replace(m.lastgroup, m.group()), text)
+        out, at, found = [], 0, self._findings(text)
+        for a, b, kind in found:
+            out += text[at:a], self.replace(kind, text[a:b])
+            at = b
+        return "".join([*out, text[at:]]), len(found)
 
 
 def replace_personal_data(docs: DataFrame, key: str, count: str | None = None) -> DataFrame:
