@@ -282,10 +282,11 @@ def links_across(centered: DataFrame, components: DataFrame, texts: DataFrame, p
 
 
 def near_duplicate_components(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
-    """``doc_id, text_key, n_shingles, component_id`` for every row of ``docs`` (``doc_id, text``).
+    """``doc_id, text_key, n_shingles, component_id, component`` for every row of ``docs`` (``doc_id, text``).
 
     ``component_id`` is the least doc_id that can be reached over links of at
     least ``percent`` per cent similarity; a document without links has its own.
+    ``component`` names the group also where unrelated texts share a doc_id.
     """
     store = Warehouse.for_run(docs.sparkSession, "near-duplicates")
     docs = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")).withColumn("text_key", F.xxhash64("text"))
@@ -308,7 +309,8 @@ def near_duplicate_components(docs: DataFrame, percent: int = PERCENT) -> DataFr
     labelled = sets.join(components.withColumnRenamed("node", "name"), "name", "left").withColumn("component", F.coalesce("component", "name"))
     least = labelled.where("size > 0").groupBy("component").agg(F.min("doc_id").alias("least"))
     return labelled.join(least, "component", "left").select(
-        "doc_id", "text_key", F.col("size").alias("n_shingles"), F.when(F.col("size") > 0, F.col("least")).otherwise(F.col("doc_id")).alias("component_id"))
+        "doc_id", "text_key", F.col("size").alias("n_shingles"), F.when(F.col("size") > 0, F.col("least")).otherwise(F.col("doc_id")).alias("component_id"),
+        "component")
 
 
 def keep_one_of_each(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
@@ -317,7 +319,9 @@ def keep_one_of_each(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     Only rows that may have to go are shuffled with their text; the others stay where they are.
     """
     groups = near_duplicate_components(docs, percent)
-    staying = groups.where("component_id = doc_id").groupBy("doc_id").agg(F.min("text_key").alias("text_key"), F.lit(True).alias("stays"))
+    alone = F.when(F.col("n_shingles") > 0, None).otherwise(F.struct("doc_id", "text_key"))  # texts without words are in no group
+    staying = groups.where("doc_id IS NOT NULL").groupBy("component", alone.alias("alone")).agg(
+        F.min(F.struct("doc_id", "text_key")).alias("one")).select("one.*", F.lit(True).alias("stays"))
     rows = groups.where("doc_id IS NOT NULL").groupBy("doc_id", "text_key").count().join(staying, ["doc_id", "text_key"], "left")
     touched = Warehouse.for_run(docs.sparkSession, "near-duplicates").overwrite(
         rows.where("stays IS NULL OR count > 1").select("doc_id", "text_key", "stays"), "touched")
