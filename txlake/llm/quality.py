@@ -3,7 +3,9 @@
 Words are runs of characters other than space, tab, newline, vertical tab, form
 feed and carriage return. A null text has no words, so it fails the length rule
 like an empty one. Every row is judged on its own: repeated rows get the same
-verdict, and extra columns play no part.
+verdict, and extra columns play no part, except ``lang``: a rule made for certain
+languages passes over texts labelled with another one. Texts without a label are
+judged by all rules, so unlabelled texts in languages without stop words here fail.
 """
 
 from __future__ import annotations
@@ -22,6 +24,8 @@ STOP_WORDS = ("the of and to in is that it for with as was on are be by this "
               "der die das und ist in den von zu mit sich des auf für im dem nicht ein eine "
               "le la les de des et en un une du que est pour dans qui "
               "el los las del y que en un una por con se no es").split()
+STOP_WORD_LANGUAGES = ("en", "de", "fr", "es")
+UNLABELLED = ("", "und")
 
 REPEAT_WINDOW = 3
 SHORTEST = 50
@@ -30,12 +34,13 @@ REPEATED_PERCENT = 50
 
 @dataclass(frozen=True)
 class Rule:
-    """A measure and the range in which a document passes."""
+    """A measure and the range in which a document passes, for texts in ``languages`` or in all."""
 
     name: str
     measure: str
     least: float | None = None
     most: float | None = None
+    languages: tuple[str, ...] = ()
 
     def passes(self) -> Column:
         value = F.expr(self.measure)
@@ -47,7 +52,7 @@ RULES = (
     Rule("word_length", "try_divide(word_chars, n_words)", 2, 12),
     Rule("symbols", "try_divide(n_symbols, n_words)", most=0.1),
     Rule("repeated_lines", "try_divide(n_dup_lines, n_lines)", most=0.4),
-    Rule("stop_words", "try_divide(n_stop_words, n_words)", least=0.06),
+    Rule("stop_words", "try_divide(n_stop_words, n_words)", least=0.06, languages=STOP_WORD_LANGUAGES),
 )
 
 
@@ -91,19 +96,21 @@ def measure_texts(docs: DataFrame, text: str = "text") -> DataFrame:
 def judge(measured: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """Add ``base_failed`` (too short or mostly repetition), ``failed_rules`` and ``kept``."""
     base = (F.col("n_words") < SHORTEST) | (100 * F.col("n_repeat_words") > REPEATED_PERCENT * F.col("n_words"))
-    failed = F.filter(F.array(*[F.when(~r.passes(), F.lit(r.name)) for r in rules]), lambda x: x.isNotNull())
+    label = F.coalesce(F.substring_index(F.lower("lang"), "-", 1), F.lit("")) if "lang" in measured.columns else F.lit("")
+    failed = F.filter(F.array(*[F.when(~r.passes() & (label.isin(*r.languages, *UNLABELLED) if r.languages else F.lit(True)), F.lit(r.name)) for r in rules]),
+                      lambda x: x.isNotNull())
     return measured.withColumns({"base_failed": base, "failed_rules": failed}).withColumn(
         "kept", ~F.col("base_failed") & (F.size("failed_rules") == 0))
 
 
 def keep_good_documents(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """``docs`` without the documents that fail a rule; the columns stay as they are."""
-    judged = judge(measure_texts(docs.select(F.struct("*").alias("row"), F.col("text").alias("text"))), rules)
+    judged = judge(measure_texts(docs.select(F.struct("*").alias("row"), "text", *[c for c in docs.columns if c == "lang"])), rules)
     return judged.where("kept").select("row.*")
 
 
 def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Measures and verdict for every document."""
-    docs = spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text")
+    docs = spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text", "lang")
     return judge(measure_texts(docs)).select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                                              "base_failed", "kept", "n_lines", "n_stop_words", "failed_rules")
