@@ -1,7 +1,7 @@
 """The four feeds as one derived, validated DataFrame.
 
 Every job that starts from the raw exports goes through here: each feed is
-scanned with its declared schema, derived by ``derive_feed`` in the scan's
+scanned with its declared schema, derived in the scan's
 own stage, and the four results are unioned by name. Nothing shuffles
 until a job groups or deduplicates.
 """
@@ -35,19 +35,29 @@ def raw_union(spark: SparkSession, tables_dir: str, columns: list[str],
     return reduce(DataFrame.unionByName, parts)
 
 
+def derive_frames(frames: dict[str, DataFrame], clock: dt.datetime | None = None,
+                  feeds: tuple[FeedSpec, ...] = FEEDS) -> DataFrame:
+    """The rows of the given feeds, by source name, cleaned, parsed and keyed."""
+    staged = reduce(DataFrame.unionByName, [stage_feed(frames[f.source_system], f) for f in feeds])
+    return derive(staged, feeds, clock or run_clock())
+
+
+def flag_frames(frames: dict[str, DataFrame], clock: dt.datetime | None = None, ceiling: Decimal = AMOUNT_CEILING,
+                feeds: tuple[FeedSpec, ...] = FEEDS) -> DataFrame:
+    """``derive_frames`` with ``reject_reason`` (NULL for a clean row)."""
+    return flag_rejects(derive_frames(frames, clock, feeds), reject_rules(ceiling))
+
+
 def derived_rows(spark: SparkSession, tables_dir: str, clock: dt.datetime | None = None,
                  feeds: tuple[FeedSpec, ...] = FEEDS) -> DataFrame:
     """Every feed row cleaned, parsed and keyed (``DERIVED_COLUMNS``), repeats kept."""
-    clock = clock or run_clock()
-    frames = read_feeds(spark, tables_dir, feeds)
-    staged = reduce(DataFrame.unionByName, [stage_feed(frames[f.source_system], f) for f in feeds])
-    return derive(staged, feeds, clock)
+    return derive_frames(read_feeds(spark, tables_dir, feeds), clock, feeds)
 
 
 def flagged_rows(spark: SparkSession, tables_dir: str, clock: dt.datetime | None = None,
                  ceiling: Decimal = AMOUNT_CEILING, feeds: tuple[FeedSpec, ...] = FEEDS) -> DataFrame:
     """Derived rows with ``reject_reason`` (NULL for a clean row)."""
-    return flag_rejects(derived_rows(spark, tables_dir, clock, feeds), reject_rules(ceiling))
+    return flag_frames(read_feeds(spark, tables_dir, feeds), clock, ceiling, feeds)
 
 
 def clean_rows(spark: SparkSession, tables_dir: str, clock: dt.datetime | None = None,

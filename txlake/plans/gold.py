@@ -21,7 +21,7 @@ from txlake.operators.facts import build_fact
 from txlake.operators.validation import assert_unique, null_key_report, row_parity
 from txlake.plans import sqlbase as q
 from txlake.plans.concurrent import run_together
-from txlake.plans.silver import build_silver
+from txlake.plans.silver import SILVER_TABLE, build_silver
 from txlake.sources.tables import TableDir, Warehouse
 
 DIM_TABLES = {"date": "dim_date", "time": "dim_time", "card": "dim_card", "location": "dim_location",
@@ -73,8 +73,8 @@ def upsert_label_dims(silver: DataFrame, wh: Warehouse) -> dict[str, bool]:
 
 
 def checked_fact(silver: DataFrame, dims: dict[str, DataFrame], wh: Warehouse,
-                 silver_keys_unique: bool = False) -> tuple[DataFrame, DataFrame]:
-    """Gate, then write the fact; returns it with its NULL-key report.
+                 silver_keys_unique: bool = False) -> DataFrame:
+    """Gate, then write the fact.
 
     Left joins never drop rows, so equal row counts mean no join fanned out.
     When silver's keys are unique by construction (the collapsing build),
@@ -85,13 +85,46 @@ def checked_fact(silver: DataFrame, dims: dict[str, DataFrame], wh: Warehouse,
     row_parity(silver.count(), fact.count(), ("silver", "fact"))
     if not silver_keys_unique:
         assert_unique(fact.select("transaction_key"), "transaction_key", "the fact")
-    stored = wh.overwrite(fact, FACT_TABLE)
-    return stored, null_key_report(stored, FOREIGN_KEYS)
+    return wh.overwrite(fact, FACT_TABLE)
+
+
+def stored_label_dims(wh: Warehouse) -> dict[str, DataFrame]:
+    return {dim: wh.read(DIM_TABLES[dim]) for dim, _, _, _ in LABEL_DIMENSIONS}
+
+
+def star_from(silver: DataFrame, wh: Warehouse, keep_keys: bool = False) -> Star:
+    """Five dimensions, the checked fact and the reports on them, all written to ``wh``; silver's keys must be unique.
+
+    With ``keep_keys`` the card, location and status dimensions stored in ``wh`` only gain members; otherwise they are
+    numbered afresh.
+    """
+    if keep_keys:
+        dims = write_calendar_dims(silver.sparkSession, wh)
+        upsert_label_dims(silver, wh)
+        dims.update(stored_label_dims(wh))
+    else:
+        dims = run_together({**calendar_dim_jobs(silver.sparkSession, wh), **label_dim_jobs(silver, wh)})
+    fact = checked_fact(silver, dims, wh, silver_keys_unique=True)
+    return Star(silver, dims, fact, wh, store_star_reports(fact, wh))
+
+
+def store_star_reports(fact: DataFrame, wh: Warehouse) -> dict[str, DataFrame]:
+    """Missing foreign keys and the rows of every table of the star, stored beside it."""
+    return run_together({
+        "null_keys": lambda: wh.overwrite(null_key_report(fact, FOREIGN_KEYS), f"{FACT_TABLE}_null_keys"),
+        "row_counts": lambda: wh.overwrite(wh.row_counts([*DIM_TABLES.values(), FACT_TABLE]).coalesce(1), "star_row_counts")})
+
+
+def stored_star(wh: Warehouse) -> Star:
+    """The star as an earlier job left it."""
+    dims = {dim: wh.read(table) for dim, table in DIM_TABLES.items()}
+    reports = {"null_keys": wh.read(f"{FACT_TABLE}_null_keys"), "row_counts": wh.read("star_row_counts")}
+    return Star(wh.read(SILVER_TABLE), dims, wh.read(FACT_TABLE), wh, reports)
 
 
 def build_star(spark: SparkSession, tables_dir: str, wh: Warehouse | None = None,
                clock: dt.datetime | None = None, prior_dims: bool = False) -> Star:
-    """Silver (collapsed), five dimensions and the checked fact, all written to ``wh``.
+    """Silver (collapsed) and the star over it, all written to ``wh``.
 
     With ``prior_dims`` the card, location and status dimensions start from the
     state an earlier load left and only gain members; otherwise they are rebuilt.
@@ -99,15 +132,8 @@ def build_star(spark: SparkSession, tables_dir: str, wh: Warehouse | None = None
     wh = wh or Warehouse.for_run(spark, "gold")
     silver = build_silver(spark, tables_dir, wh, collapse=True, clock=clock).silver
     if prior_dims:
-        dims = write_calendar_dims(spark, wh)
         seed_prior_dims(spark, tables_dir, wh)
-        upsert_label_dims(silver, wh)
-        dims.update({dim: wh.read(DIM_TABLES[dim]) for dim, _, _, _ in LABEL_DIMENSIONS})
-    else:
-        dims = run_together({**calendar_dim_jobs(spark, wh), **label_dim_jobs(silver, wh)})
-    fact, nulls = checked_fact(silver, dims, wh, silver_keys_unique=True)
-    counts = wh.row_counts([*DIM_TABLES.values(), FACT_TABLE])
-    return Star(silver, dims, fact, wh, {"null_keys": nulls, "row_counts": counts})
+    return star_from(silver, wh, keep_keys=prior_dims)
 
 
 def gold_star_build(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ become NULL. Each row carries its file of origin and load time.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -34,23 +35,36 @@ def with_file_lineage(df: DataFrame) -> DataFrame:
                      F.current_timestamp().alias("ingested_at"))
 
 
+#: Text comes back exactly as written: spaces, quotes, and the difference between NULL and ''.
+CSV_FORMAT = {"header": "true", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "escape": '"',
+              "nullValue": "", "emptyValue": '""'}
+
+
 def read_csv_feed(spark: SparkSession, path_glob: str, schema: T.StructType) -> DataFrame:
     """Headered, comma-separated export files read with a declared schema, plus lineage.
 
     ``schema`` holds the business columns only; spaces around values are kept
-    as they were sent.
+    as they were sent, and a quoted empty value is '' where an absent one is NULL.
     """
-    df = (spark.read.schema(schema)
-          .option("header", True)
-          .option("ignoreLeadingWhiteSpace", False)
-          .option("ignoreTrailingWhiteSpace", False)
-          .option("mode", "PERMISSIVE")
-          .csv(path_glob))
-    return with_file_lineage(df)
+    read = spark.read.schema(schema).options(**CSV_FORMAT | {"emptyValue": ""}).option("mode", "PERMISSIVE")
+    return with_file_lineage(read.csv(path_glob))
 
 
 def write_csv_feed(df: DataFrame, path: str) -> None:
     """Write feed rows as headered CSV to a new folder, without trimming values."""
-    (df.write.mode("errorifexists").option("header", True)
-     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-     .csv(path))
+    df.write.mode("errorifexists").options(**CSV_FORMAT).csv(path)
+
+
+def export_schema(spec: FeedSpec) -> T.StructType:
+    """What an export file holds: the feed's columns without those that landing adds."""
+    return T.StructType([f for f in spec.schema.fields if f.name not in LINEAGE_COLUMNS])
+
+
+def read_exports(spark: SparkSession, folder: str, spec: FeedSpec) -> DataFrame:
+    """A feed's CSV exports in ``folder``; no rows if there is no such folder."""
+    try:
+        return read_csv_feed(spark, folder, export_schema(spec)).select(*spec.columns)
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], spec.schema)
