@@ -139,9 +139,7 @@ def test_csv_round_trip_keeps_values(spark, scale_dir):
     back = read_csv_feed(spark, f"{path}/*.csv", feed.schema)
     assert back.count() == feed.count()
     assert back.filter(F.col("_source_file").isNull()).count() == 0
-    blank_as_null = [F.when(F.col(c) == "", None).otherwise(F.col(c)).alias(c) if t == "string" else F.col(c)
-                     for c, t in feed.dtypes]
-    assert back.select(*feed.columns).select(*blank_as_null).exceptAll(feed.select(*blank_as_null)).count() == 0
+    assert back.select(*feed.columns).exceptAll(feed).count() == 0
 
 
 def test_bronze_report_counts_files(spark, scale_dir):

@@ -82,6 +82,12 @@ def to_reject_shape(rejected: DataFrame) -> DataFrame:
     )
 
 
+def rejected_as_derived(rejects: DataFrame) -> DataFrame:
+    """Rows of the reject table under the names that the rules and ``conform_silver`` read."""
+    return rejects.withColumnsRenamed({"time": "time_raw", "discount": "discount_raw", "balance_before": "balance_before_raw",
+                                       "is_weekend": "is_weekend_raw"}).withColumn("fees_raw", F.lit(None).cast(MONEY))
+
+
 def collapse_repeats(df: DataFrame, key: str = "transaction_key",
                      prefer: tuple[Column | str, ...] = ("_source_file",)) -> DataFrame:
     """One row per ``key``: the copy first in ``prefer`` order (deterministic).

@@ -20,10 +20,11 @@ def staging(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def reload_retail(spark: SparkSession, tables_dir: str, wh: Warehouse) -> DataFrame:
-    """Replace the retail table with every staging row; fails if the loaded count differs."""
+    """Replace the retail table with every staging row; fails if the loaded count differs. The count is stored beside it."""
     stage = staging(spark, tables_dir)
     loaded = wh.overwrite(retail.reload_rows(stage), RETAIL_TABLE)
-    row_parity(stage.count(), loaded.count(), ("staging", RETAIL_TABLE))
+    counts = wh.overwrite(wh.row_counts([RETAIL_TABLE]), f"{RETAIL_TABLE}_row_count")
+    row_parity(stage.count(), counts.first()["rows"], ("staging", RETAIL_TABLE))
     return loaded
 
 

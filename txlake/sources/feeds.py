@@ -39,6 +39,9 @@ def with_file_lineage(df: DataFrame) -> DataFrame:
 CSV_FORMAT = {"header": "true", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "escape": '"',
               "nullValue": "", "emptyValue": '""'}
 
+#: Spark's CSV reader takes '' for NULL; this stands for it until rows are read.
+_EMPTY = "\x01"
+
 
 def read_csv_feed(spark: SparkSession, path_glob: str, schema: T.StructType) -> DataFrame:
     """Headered, comma-separated export files read with a declared schema, plus lineage.
@@ -46,8 +49,9 @@ def read_csv_feed(spark: SparkSession, path_glob: str, schema: T.StructType) ->
     ``schema`` holds the business columns only; spaces around values are kept
     as they were sent, and a quoted empty value is '' where an absent one is NULL.
     """
-    read = spark.read.schema(schema).options(**CSV_FORMAT | {"emptyValue": ""}).option("mode", "PERMISSIVE")
-    return with_file_lineage(read.csv(path_glob))
+    rows = spark.read.schema(schema).options(**CSV_FORMAT | {"emptyValue": _EMPTY}).option("mode", "PERMISSIVE").csv(path_glob)
+    return with_file_lineage(rows).withColumns({
+        f.name: F.when(F.col(f.name) == _EMPTY, "").otherwise(F.col(f.name)) for f in schema.fields if isinstance(f.dataType, T.StringType)})
 
 
 def write_csv_feed(df: DataFrame, path: str) -> None:
