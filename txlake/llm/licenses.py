@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 #: Lines that name who holds the rights, in lower-case text; other sentences on copyright stay.
-RIGHTS_LINE = (r"(?m)^[\s/*#;-]*(?:copyright\b(?!,? (?:notice|holder|owner|licen|laws?\b|and\b|or\b|interest|treat|in\b|to\b|disclaim|permission|on\b|statement"
+RIGHTS_LINE = (r"(?m)^[ \t/*#;-]*+(?:copyright\b(?!,? (?:notice|holder|owner|licen|laws?\b|and\b|or\b|interest|treat|in\b|to\b|disclaim|permission|on\b|statement"
                r"|grant|protect|is\b|rights?\b)|[,.;])|\(c\) ?(?:copyright|\d{4})|©|all rights reserved).*$")
 
 #: Spellings that mean the same in a licence, applied in this order to lower-case words between single spaces or line ends.
