@@ -16,8 +16,10 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import zlib
 from collections.abc import Callable, Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +36,9 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 #: How byte-level BPE splits a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: The rank-based encoder fails on runs of blanks and line ends well above this.
+LONGEST_BLANK = 100_000
+
 PIECE_FIELDS = "doc_id bigint, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint"
 
 
@@ -46,9 +51,11 @@ def load_encoder(vocabulary: str) -> Callable[[str], np.ndarray]:
     """An encoder that gives the ids of the byte-level BPE ``vocabulary`` (the text of its JSON file).
 
     In this vocabulary an id is also the rank of its merge, so the faster
-    rank-based encoder gives the same ids as the file's own library.
+    rank-based encoder gives the same ids as the file's own library, which
+    is used for texts with very long blank stretches.
     """
     import tiktoken
+    import tokenizers
 
     spec = json.loads(vocabulary)
     plain = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
@@ -58,7 +65,12 @@ def load_encoder(vocabulary: str) -> Callable[[str], np.ndarray]:
     ranks = {bytes(byte_of[c] for c in token): i for token, i in spec["model"]["vocab"].items() if token not in special}
     encoding = tiktoken.Encoding("bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special)
 
+    own = cache(lambda: tokenizers.Tokenizer.from_str(vocabulary))
+    blank = re.compile(rf"\s{{{LONGEST_BLANK}}}")
+
     def encode(text: str) -> np.ndarray:
+        if len(text) > LONGEST_BLANK and blank.search(text):
+            return np.asarray(own().encode(text, add_special_tokens=False).ids, dtype="<u4")
         if any(s in text for s in special):
             return np.asarray(encoding.encode(text, allowed_special="all"), dtype="<u4")
         return np.asarray(encoding.encode_ordinary(text), dtype="<u4")
