@@ -257,6 +257,8 @@ def remove_item_passages(docs: DataFrame, items: DataFrame, coverage_limit: floa
     Other documents keep their text byte for byte, and all columns keep their places.
     """
     schema = docs.schema
+    # Names of their own keep the columns apart from those that marking adds.
+    own = ["text" if n == "text" else f"column_{i}" for i, n in enumerate(schema.names)]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -271,10 +273,10 @@ def remove_item_passages(docs: DataFrame, items: DataFrame, coverage_limit: floa
                     left.append(raw[at:words.start[a]])
                     at = words.end[b - 1]
                 texts[i] = b"".join([*left, raw[at:]]).decode()
-            columns = [pa.array(texts, pa.string()) if spans and n == "text" else batch.column(n) for n in schema.names]
+            columns = [pa.array(texts, pa.string()) if spans and n == "text" else batch.column(n) for n in own]
             yield pa.RecordBatch.from_arrays(columns, schema.names).filter(pa.array(kept))
 
-    return mark_item_words(docs, items, window, finish=(cut, schema))
+    return mark_item_words(docs.toDF(*own), items, window, finish=(cut, schema))
 
 
 def item_overlap_report(docs: DataFrame, items: DataFrame) -> DataFrame:
