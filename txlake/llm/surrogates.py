@@ -1,12 +1,14 @@
 """Personal data in texts replaced by keyed surrogates of the same kind and format.
 
 Addresses, phone, account, identity and card numbers, IP addresses and secrets are
-found by pattern. So are names after a form of address, and listed given names
-before a surname; the words of a name found once are replaced in the whole text.
-Not found are names that never stand so, and other spellings or inflected forms of
-names, except an added s. Each finding is enciphered character by character class: digits become digits, vowels vowels, capitals capitals, and punctuation
-stays, so a surrogate has the script and format of its original. Given names
-from the lists below become other names of the same gender and script.
+found by pattern. So are names after a form of address or an introduction, and listed
+given names before a surname; the words of a name found once are replaced in the whole
+text, in capitals too. Not found are names that never stand so, and other spellings or
+inflected forms of names, except an added s. Each finding is enciphered character by
+character class: digits become digits, vowels vowels, capitals capitals, letters of
+other scripts letters of that script, and punctuation stays, so a surrogate has the
+script and format of its original. Given names from the lists below become other names
+of the same gender and script.
 
 The cipher is a permutation of all values of a format that moves every value.
 Where a kind knows more than a format, such as a card number's check digit, a
@@ -23,6 +25,7 @@ from __future__ import annotations
 import hashlib
 import ipaddress
 import re
+import unicodedata
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 from math import prod
@@ -44,8 +47,12 @@ HEX_CLASSES = ("0123456789", "abcdef", "ABCDEF", "ghijklmnopqrstuvwxyz", "GHIJKL
 
 #: Given names by gender and script.
 GIVEN_NAMES = (
-    "Anna Maria Laura Julia Emma Sofia Clara Elena Alice Marie Sarah Lucia Carmen Camille Louise Hannah".split(),
-    "Peter Thomas Daniel Martin David Lucas Paul Simon Adam Felix Hugo Jonas Carlos Pablo Louis Oscar".split(),
+    ("Anna Maria Laura Julia Emma Sofia Clara Elena Alice Marie Sarah Lucia Carmen Camille Louise Hannah Emily Mary Linda Susan Karen Nancy "
+     "Jennifer Jessica Elizabeth Barbara Margaret Olivia Charlotte Amelia Isabella Sophie Claire Isabelle Catherine Nathalie Chloé Katharina "
+     "Sabine Monika Petra Ursula Heike Greta Lena Lea Marta Pilar Rosa Teresa Beatriz Paula Ana Inés").split(),
+    ("Peter Thomas Daniel Martin David Lucas Paul Simon Adam Felix Hugo Jonas Carlos Pablo Louis Oscar John James Robert Michael William "
+     "Richard Joseph Charles Christopher Matthew Anthony Andrew Steven George Edward Henry Jack Oliver Pierre Jean Jacques François Philippe "
+     "Nicolas Antoine Hans Klaus Jürgen Wolfgang Stefan Andreas Sebastian Tobias José Juan Luis Miguel Javier Manuel Diego").split(),
     "Анна Мария Елена Ольга Ирина Наталья Татьяна Светлана".split(),
     "Иван Пётр Сергей Андрей Алексей Дмитрий Николай Михаил".split(),
     "مریم زهرا فاطمه سارا نرگس لیلا مینا شیرین".split(),
@@ -56,13 +63,16 @@ GIVEN_NAMES = (
 TITLES = (r"Mr\.?|Mrs\.?|Ms\.?|Dr\.?|Prof\.|Herrn?|Frau|Señora?|Sra?\.|Madame|Mme|Monsieur|"
           r"[Гг]осподин|[Гг]оспожа|آقای|خانم|دکتر")
 
+#: Phrases after which two words with capitals are a name.
+INTRODUCTIONS = r"[Mm]y name is|[Nn]ame:|[Mm]ein Name ist|[Ii]ch heiße|[Jj]e m['’]appelle|[Mm]e llamo|[Mm]i nombre es|[Mm]eet|[Ss]igned(?: by)?"
+
 _LOWER = "".join(c for c in map(chr, range(0x61, 0x530)) if c.islower())
 _WORD = rf"[^\W\d_{_LOWER}][^\W\d_]{{1,30}}"
 _NAME = rf"(?:[OD]['’])?{_WORD}(?:-{_WORD})*"
 _PARTICLES = r"(?:(?:von|van|zu|de|der|den|del|du|di|da|la|le|bin) ){0,3}"
 _CASED = "|".join(n for names in GIVEN_NAMES[:4] for n in names)
 _PERSIAN = "|".join(n for names in GIVEN_NAMES[4:] for n in names)
-_FULL_NAME = (rf"(?:(?:{_CASED})[ -])+{_PARTICLES}{_NAME}"
+_FULL_NAME = (rf"(?=[A-ZА-Я])(?:(?:{_CASED})[ -])+{_PARTICLES}{_NAME}"
               rf"|(?:(?:{_PERSIAN}) )+[^\W\d_]{{2,20}}(?:ی|زاده|پور|نژاد|نیا|فر|یان)(?!\w)")
 PATTERNS = {
     "email": r"(?<![\w.%+-])[\w.%+-]{1,64}@(?:[\w-]{1,63}\.){1,8}[A-Za-z]{2,24}",
@@ -71,6 +81,9 @@ PATTERNS = {
     "secret": r"(?<=[\"'=: ])(?=[A-Za-z]{0,39}\d)(?=\d{0,39}[A-Za-z])[0-9A-Za-z]{32,128}(?![0-9A-Za-z])",
     "account": r"(?<![0-9A-Za-z])[A-Z]{2}\d\d(?=(?:[ A-Z]{0,6}\d){6})(?: ?[0-9A-Z]{4}){2,7}(?: ?[0-9A-Z]{1,3})?(?![0-9A-Za-z])",
     "ip": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)\.){3}(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)(?!\d|\.\d)",
+    # Eight groups, or fewer around a double colon, as no time of day has.
+    "ipv6": r"(?<![\w:.])(?=[0-9A-Fa-f:]{0,38}\d)(?:(?:[0-9A-Fa-f]{1,4}:){7}[0-9A-Fa-f]{1,4}"
+            r"|(?=[0-9A-Fa-f:]{6,39}(?![\w:]))[0-9A-Fa-f]{1,4}(?::[0-9A-Fa-f]{1,4}){0,6}::[0-9A-Fa-f]{1,4}(?::[0-9A-Fa-f]{1,4}){0,5})(?![\w:])",
     "phone": r"\+\d{1,3}[ .-]?\(?\d{2,4}\)?(?:[ .-]?\d{2,4}){2,4}(?!\d)|\(\d{3}\) ?\d{3}[ .-]\d{4}(?!\d)|(?<![\d.-])\d{3}[.-]\d{3}[.-]\d{4}(?![\d-])"
              r"|(?<![\d.,+-])(?<!\d )[6-9]\d\d \d\d \d\d \d\d(?! ?\d)",
     # Numbers with a leading 0 and at least 9 digits, other than dates.
@@ -78,7 +91,8 @@ PATTERNS = {
                 r"(?:\d(?:[ ./-]?\d\d){4}(?!\d)|\d{1,4}\)?(?: ?[/-] ?| )?\d{2,9}(?!\d)(?:[ -]\d{2,4}(?!\d)){0,3})",
     "identity": r"(?<![\w-])\d{3}-\d\d-\d{4}(?![\w-])",
     "card": r"(?<![\d.+-])\d(?:[ -]?\d){12,18}(?!\d)",
-    "name": rf"(?<!\w)(?:(?:{TITLES}) )+(?P<titled>{_FULL_NAME}|{_PARTICLES}{_NAME}(?: (?!(?:{TITLES}) ){_PARTICLES}{_NAME})?)|(?<!\w)(?:{_FULL_NAME})",
+    "name": rf"(?<!\w)(?:(?:{TITLES}) )+(?P<titled>{_FULL_NAME}|{_PARTICLES}{_NAME}(?: (?!(?:{TITLES}) ){_PARTICLES}{_NAME})?)"
+            rf"|(?<!\w)(?:{INTRODUCTIONS}) (?P<introduced>{_NAME} {_PARTICLES}{_NAME})|(?<!\w)(?:{_FULL_NAME})",
 }
 
 #: Words that may follow a name with a capital and are no part of it.
@@ -88,7 +102,22 @@ NO_NAMES = frozenset(w.capitalize() for w in STOP_WORDS)
 PRIVATE_NETWORKS = tuple(map(ipaddress.ip_network, ("10.0.0.0/8", "172.16.0.0/12", "192.168.0.0/16")))
 
 #: What every finding has in it, to pass over other texts quickly.
-HINT = rf"[0-9@]|gh[pousr]_|xox|(?:{TITLES}) |(?:{_CASED})[ -]|(?:{_PERSIAN}) "
+HINT = rf"[0-9@]|gh[pousr]_|xox|(?:{TITLES}) |(?:{INTRODUCTIONS}) |(?:{_CASED})[ -]|(?:{_PERSIAN}) "
+
+
+@lru_cache(4096)
+def script_class(character: str) -> str:
+    """Letters, or digits, of the same script and case near ``character``; itself alone if it is neither."""
+    kind = unicodedata.category(character)
+    if kind[0] != "L" and kind != "Nd":
+        return character
+    script = unicodedata.name(character, "").split(" ")[0]
+    for size in (64, 1024, 0x3000):
+        start = ord(character) // size * size
+        near = "".join(c for c in map(chr, range(start, start + size)) if unicodedata.category(c) == kind and unicodedata.name(c, "").split(" ")[0] == script)
+        if len(near) > 1:
+            return near
+    return character
 
 
 class Permutation:
@@ -146,7 +175,8 @@ class Surrogates:
         self.replace = lru_cache(65_536)(self._replace)
 
     def _encipher(self, kind: str, text: str, classes: tuple[str, ...] = CLASSES) -> str:
-        found = [(i, c, c.index(x)) for i, x in enumerate(text) for c in classes if x in c]
+        own = [(i, x, next((c for c in classes if x in c), None) or script_class(x)) for i, x in enumerate(text)]
+        found = [(i, c, c.index(x)) for i, x, c in own if len(c) > 1]
         if not found:
             return text
         out = list(text)
@@ -167,6 +197,9 @@ class Surrogates:
         return ".".join(map(str, octets))
 
     def _name(self, word: str) -> str:
+        usual = word.capitalize()
+        if word.isupper() and word != usual and usual.upper() == word:  # in capitals, it is still the same name
+            return self._name(usual).upper()
         for names in GIVEN_NAMES:
             if word in names:
                 return names[self.permutation("given", (len(names),)).move([names.index(word)])[0]]
@@ -185,7 +218,7 @@ class Surrogates:
             return self._until_alike(value, lambda v: self._encipher(kind, v), passes_check_digit)
         if kind == "ip":
             return self._until_alike(value, self._address, lambda v: any(ipaddress.ip_address(v) in n for n in PRIVATE_NETWORKS))
-        if kind == "secret":
+        if kind in ("secret", "ipv6"):
             return self._encipher(kind, value, HEX_CLASSES)
         if kind == "key":
             prefix = re.match(r"A[KS]IA|AIza|github_pat_|[a-z]+[_-](?:(?:live|test|proj)[_-])?", value).end()
@@ -206,10 +239,10 @@ class Surrogates:
         found = []
         for m in self.pattern.finditer(text):
             kind = next(k for k in PATTERNS if m[k] is not None)
-            found.append((*m.span("titled" if m["titled"] else kind), kind))
+            found.append((*m.span("titled" if m["titled"] else "introduced" if m["introduced"] else kind), kind))
         names = {w for a, b, kind in found if kind == "name" for w in re.findall(r"[^\W\d_]{2,}", text[a:b]) if not w[0].islower()} - NO_NAMES
         if names:
-            word = "|".join(sorted(names, key=lambda w: (-len(w), w)))
+            word = "|".join(sorted(names | {w.upper() for w in names if len(w) > 2}, key=lambda w: (-len(w), w)))
             mention = re.compile(rf"(?<!\w)(?:{word})(?:[ -](?:{word}))*(?=s?(?!\w))")
             gaps = zip([0, *(b for _, b, _ in found)], [*(a for a, _, _ in found), len(text)], strict=True)
             found += [(*m.span(), "name") for a, b in gaps for m in mention.finditer(text, a, b)]
@@ -217,11 +250,13 @@ class Surrogates:
 
     def mask(self, text: str) -> tuple[str, int]:
         """The text with surrogates, and how many."""
-        out, at, found = [], 0, self._findings(text)
-        for a, b, kind in found:
-            out += text[at:a], self.replace(kind, text[a:b])
+        out, at, changed = [], 0, 0
+        for a, b, kind in self._findings(text):
+            surrogate = self.replace(kind, text[a:b])
+            out += text[at:a], surrogate
             at = b
-        return "".join([*out, text[at:]]), len(found)
+            changed += surrogate != text[a:b]
+        return "".join([*out, text[at:]]), changed
 
 
 def replace_personal_data(docs: DataFrame, key: str, count: str | None = None) -> DataFrame:
