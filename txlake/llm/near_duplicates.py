@@ -52,13 +52,17 @@ FEWEST_SEGMENTS = 512
 #: The part of the necessary segments that is announced in addition.
 SPARE = 8
 
-#: Sets of either side that are compared in one block.
+#: Sets of either side that are compared in one block, and their shingles (longer texts fill a block alone).
 BLOCK = 1000
+BLOCK_SHINGLES = 400_000
 
 #: Names counted as common: at least this often within one task, and at most so many in all.
 COMMON_IN_TASK = 8
 COMMON_NAMES = 100_000
 
+#: Names that a task counts at a time.
+COUNTED = 400_000
+
 
 def shingle_sets(column: pa.Array, length: int = SHINGLE) -> tuple[np.ndarray, np.ndarray]:
     """Sorted distinct shingle names of each text, end to end, and where each text's begin."""
@@ -78,6 +82,39 @@ def shingle_sets(column: pa.Array, length: int = SHINGLE) -> tuple[np.ndarray, n
     return names[new], np.searchsorted(doc[new], np.arange(len(n) + 1))
 
 
+def shingle_slices(texts: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """``shingle_sets`` of the column ``text``, worked out for a slice at a time."""
+    parts = [shingle_sets(batch.column("text")) for batch in slices(texts.select(["text"]).to_batches(), "text")]
+    return np.concatenate([names for names, _ in parts]), np.append(0, np.cumsum(np.concatenate([np.diff(first) for _, first in parts])))
+
+
+class CommonNames:
+    """Counts of the names that recur in a task, in bounded memory: when too many are held, the rarest go."""
+
+    def __init__(self) -> None:
+        self.names = np.zeros(0, dtype=np.uint64)
+        self.counts = np.zeros(0, dtype=np.int64)
+        self.new: list[np.ndarray] = []
+
+    def add(self, names: np.ndarray) -> None:
+        self.new.append(names)
+        if sum(map(len, self.new)) > COUNTED:
+            self.count()
+
+    def count(self) -> None:
+        fresh, often = np.unique(np.concatenate([np.zeros(0, dtype=np.uint64), *self.new]), return_counts=True)
+        self.new = []
+        at = np.minimum(np.searchsorted(self.names, fresh), max(len(self.names) - 1, 0))
+        held = self.names[at] == fresh if len(self.names) else np.zeros(len(fresh), dtype=bool)
+        self.counts[at[held]] += often[held]
+        names, counts = np.append(self.names, fresh[~held]), np.append(self.counts, often[~held])
+        if len(names) > COUNTED:
+            keep = counts > np.partition(counts, len(counts) - COUNTED // 2)[len(counts) - COUNTED // 2]
+            names, counts = names[keep], counts[keep]
+        order = np.argsort(names)
+        self.names, self.counts = names[order], counts[order]
+
+
 def set_names(names: np.ndarray, first: np.ndarray) -> np.ndarray:
     """One 64-bit name for each set, whatever order its members came in; 0 for the empty set."""
     total = np.append(np.uint64(0), np.cumsum(mix(names ^ np.uint64(0x5851F42D4C957F2D))))
@@ -141,25 +178,20 @@ def describe_sets(docs: DataFrame, percent: int) -> DataFrame:
     their count below zero as ``size``."""
     fields = ["doc_id", "text_key", "size", "name"]
 
-    def common_in(keys: list[np.ndarray]) -> pa.RecordBatch:
-        names, counts = np.unique(np.concatenate([np.zeros(0, dtype=np.uint64), *keys]), return_counts=True)
-        often = counts >= COMMON_IN_TASK
-        none = pa.nulls(int(often.sum()), pa.int64())
-        return pa.RecordBatch.from_arrays([none, none, pa.array(-counts[often]), _signed(names[often])], fields)
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
-        keys: list[np.ndarray] = []
+        common = CommonNames()
         for batch in slices(batches, "text"):
             names, first = shingle_sets(batch.column("text"))
             own, sizes = set_names(names, first), np.diff(first)
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("text_key"), pa.array(sizes), _signed(own)], fields)
             fresh = _first_seen(own, seen)
-            keys += [segment_names(names, first, np.where(fresh, band, -1))[0] for band, _ in bands_of(sizes, percent)]
-            if sum(map(len, keys)) > 4_000_000:
-                yield common_in(keys)
-                keys = []
-        yield common_in(keys)
+            for band, _ in bands_of(sizes, percent):
+                common.add(segment_names(names, first, np.where(fresh, band, -1))[0])
+        common.count()
+        often = common.counts >= COMMON_IN_TASK
+        none = pa.nulls(int(often.sum()), pa.int64())
+        yield pa.RecordBatch.from_arrays([none, none, pa.array(-common.counts[often]), _signed(common.names[often])], fields)
 
     return docs.mapInArrow(run, "doc_id bigint, text_key bigint, size bigint, name bigint")
 
@@ -240,14 +272,17 @@ def links_across(centered: DataFrame, components: DataFrame, texts: DataFrame, p
     """
     label = components.withColumnRenamed("node", "name")
     home = components.select(F.col("node").alias("center"), F.col("component").alias("home"))
-    met = centered.select("name", "center").distinct().join(label, "name", "left").join(home, "center", "left")
-    met = met.select("name", F.coalesce("component", "name").alias("component"), F.coalesce("home", "center").alias("home"))
-    strangers = met.where("component <> home").distinct()
-    homes = strangers.groupBy("home").agg((F.count("*") / BLOCK).cast("int").alias("more"))
-    members = met.select("name", "component").distinct().withColumn("home", F.col("component")).join(homes.select("home"), "home", "left_semi")
-    centers = homes.select(F.col("home").alias("name"), F.col("home").alias("component"), "home")  # a center without links is its own component
-    others = strangers.select("name", "component", "home").unionByName(members.select("name", "component", "home")).unionByName(centers).distinct()
-    parts = others.groupBy("home").agg((F.count("*") / BLOCK).cast("int").alias("most")).join(homes, "home")
+    met = centered.select("name", "size", "center", "center_size").distinct().join(label, "name", "left").join(home, "center", "left")
+    met = met.select("name", "size", F.coalesce("component", "name").alias("component"), F.coalesce("home", "center").alias("home"), "center", "center_size")
+    apart = met.where("component <> home")
+    strangers = apart.select("name", "component", "home", "size").distinct()
+    blocks = F.greatest(F.count("*") / BLOCK, F.sum("size") / BLOCK_SHINGLES).cast("int")
+    homes = strangers.groupBy("home").agg(blocks.alias("more"))
+    members = met.select("name", "component", F.col("component").alias("home"), "size").distinct().join(homes.select("home"), "home", "left_semi")
+    # A center without links is its own component.
+    centers = apart.where("center = home").select(F.col("center").alias("name"), F.col("home").alias("component"), "home", F.col("center_size").alias("size"))
+    others = strangers.unionByName(members).unionByName(centers).distinct()
+    parts = others.groupBy("home").agg(blocks.alias("most")).join(homes, "home")
     block = F.pmod(F.xxhash64("name"), F.lit(1 << 30))
     left = strangers.join(parts, "home").select("home", "name", "component", F.lit(True).alias("stranger"), (block % (F.col("more") + 1)).alias("x"),
                                                 F.explode(F.expr("sequence(0L, cast(most AS bigint))")).alias("y"))
@@ -257,7 +292,7 @@ def links_across(centered: DataFrame, components: DataFrame, texts: DataFrame, p
     def run(block: pa.Table) -> pa.Table:
         side = block.column("stranger").to_numpy()
         name, component = block.column("name").to_numpy(), block.column("component").to_numpy()
-        shingles, first = shingle_sets(block.column("text").combine_chunks())
+        shingles, first = shingle_slices(block)
         size, row = np.diff(first), np.repeat(np.arange(len(name)), np.diff(first))
         both = np.intersect1d(shingles[side[row]], shingles[~side[row]])
         column = np.searchsorted(both, shingles)
