@@ -36,7 +36,8 @@ def _split(texts: DataFrame, store: Warehouse, turn: int, width: int) -> DataFra
               .where("group_size > 1").withColumn("next_branch", F.monotonically_increasing_id()))
     shared = store.overwrite(shared, f"branches_{turn}")
     goes_on = F.col("next_branch").isNotNull() & (F.length("slice") == width)
-    return store.overwrite(cut.join(shared, ["branch", "slice"], "left").select(
+    # A merge join at every size: it spills, and Spark splits hot keys.
+    return store.overwrite(cut.join(shared.hint("merge"), ["branch", "slice"], "left").select(
         "doc_id", "text_sha256", F.col("next_branch").alias("branch"),
         F.coalesce("group_size", F.lit(1)).cast("bigint").alias("group_size"),
         F.when(F.col("next_branch").isNull(), F.col("doc_id")).otherwise(F.col("keep_id")).alias("keep_id"),
