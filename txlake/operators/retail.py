@@ -146,3 +146,22 @@ def earliest_purchases(rows: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` earliest purchases; NULL dates last, ties broken by every other column."""
     order = [F.col(c).asc_nulls_last() for c in ["purchase_date"] + RETAIL_COLUMNS[:-1]]
     return rows.orderBy(*order).limit(n)
+
+
+def buyer_return(rows: DataFrame, days: int = 90) -> DataFrame:
+    """Of buyers won in a month with a discount of a bucket, how many bought again within ``days``, and for how much.
+
+    A buyer's rows are first summed by day, so neither a busy buyer nor repeated rows pile up in one task.
+    Buyers whose ``days`` are not over by the last purchase of all are left out.
+    """
+    by_day = rows.where("purchase_date IS NOT NULL").groupBy("user_id", "purchase_date").agg(
+        F.max(F.coalesce("discount_in_percent", F.lit(0))).alias("top"), F.sum("final_price").alias("paid"))
+    until = by_day.agg(F.max("purchase_date")).first()[0]
+    first = by_day.groupBy("user_id").agg(F.min(F.struct("purchase_date", "top")).alias("first"))
+    seen = first.where(F.date_add("first.purchase_date", days) <= F.lit(until).cast("date"))
+    later = F.datediff("purchase_date", "first.purchase_date").between(1, days)
+    buyers = by_day.join(seen, "user_id").groupBy("user_id", "first").agg(F.count_if(later).alias("returns"), F.sum(F.when(later, F.col("paid"))).alias("paid"))
+    groups = buyers.groupBy(F.trunc("first.purchase_date", "month").alias("first_month"), discount_bucket(F.col("first.top")).alias("first_discount"))
+    sums = groups.agg(F.count(F.lit(1)).alias("buyers"), F.count_if(F.col("returns") > 0).alias("returned"),
+                      F.coalesce(F.sum("paid"), F.lit(0)).cast(TOTAL).alias("return_revenue"))
+    return sums.select("first_month", "first_discount", "buyers", "returned", percent(F.col("returned"), F.col("buyers")).alias("return_pct"), "return_revenue")

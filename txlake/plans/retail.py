@@ -63,6 +63,11 @@ def discount_by_product_popularity(spark: SparkSession, tables_dir: str) -> Data
     return retail.discount_by_popularity(retail_rows(spark, tables_dir))
 
 
+def buyer_return_by_first_discount(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether buyers won with a discount come back within 90 days."""
+    return retail.buyer_return(retail_rows(spark, tables_dir))
+
+
 def date_format_census(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Staged purchase dates counted by textual shape."""
     stage = staging(spark, tables_dir)
@@ -167,3 +172,12 @@ items AS (
 counts AS (SELECT popularity_group, discount_ranges, count(*) AS item_count FROM items GROUP BY ALL)
 SELECT CAST(popularity_group AS INTEGER) AS popularity_group, discount_ranges, item_count,
        {q.pct('item_count', 'sum(item_count) OVER (PARTITION BY popularity_group)')} AS share_pct FROM counts"""
+
+BUYER_RETURN_SQL = f"""{_ROWS}, dated AS (SELECT *, min(purchase_date) OVER (PARTITION BY user_id) AS day FROM items WHERE purchase_date IS NOT NULL),
+buyers AS (
+  SELECT user_id, day, max(CASE WHEN purchase_date = day THEN COALESCE(discount_in_percent, 0) END) AS discount_in_percent,
+         count(CASE WHEN purchase_date - day BETWEEN 1 AND 90 THEN 1 END) AS n, sum(CASE WHEN purchase_date - day BETWEEN 1 AND 90 THEN final_price END) AS paid
+  FROM dated GROUP BY 1, 2 HAVING day + 90 <= (SELECT max(purchase_date) FROM dated))
+SELECT CAST(date_trunc('month', day) AS DATE) AS first_month, {_BUCKET} AS first_discount, count(*) AS buyers, count(CASE WHEN n > 0 THEN 1 END) AS returned,
+       {q.pct('count(CASE WHEN n > 0 THEN 1 END)', 'count(*)')} AS return_pct, CAST(COALESCE(sum(paid), 0) AS DECIMAL(28,2)) AS return_revenue
+FROM buyers GROUP BY 1, 2"""
