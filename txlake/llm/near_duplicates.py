@@ -53,8 +53,8 @@ FEWEST_SEGMENTS = 512
 SPARE = 8
 
 #: Sets of either side that are compared in one block, and their shingles (longer texts fill a block alone).
-BLOCK = 1000
-BLOCK_SHINGLES = 400_000
+BLOCK = 2000
+BLOCK_SHINGLES = 1_500_000
 
 #: Names counted as common: at least this often within one task, and at most so many in all.
 COMMON_IN_TASK = 8
