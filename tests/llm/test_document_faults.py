@@ -60,7 +60,8 @@ def test_only_changes_are_counted():
 
 
 def test_common_names_are_counted_in_bounded_memory(monkeypatch):
-    monkeypatch.setattr(near_duplicates, "COUNTED", 100)
+    monkeypatch.setattr(near_duplicates, "COUNTED", 50)
+    monkeypatch.setattr(near_duplicates, "HELD", 100)
     common, rng = near_duplicates.CommonNames(), np.random.default_rng(4)
     for _ in range(200):
         common.add(np.append(rng.integers(1000, 2**60, 30).astype(np.uint64), np.arange(5, dtype=np.uint64)))

@@ -60,8 +60,9 @@ BLOCK_SHINGLES = 1_500_000
 COMMON_IN_TASK = 8
 COMMON_NAMES = 100_000
 
-#: Names that a task counts at a time.
+#: Names that a task counts at a time, and distinct ones that it holds.
 COUNTED = 400_000
+HELD = 2_000_000
 
 
 def shingle_sets(column: pa.Array, length: int = SHINGLE) -> tuple[np.ndarray, np.ndarray]:
@@ -108,10 +109,10 @@ class CommonNames:
         held = self.names[at] == fresh if len(self.names) else np.zeros(len(fresh), dtype=bool)
         self.counts[at[held]] += often[held]
         names, counts = np.append(self.names, fresh[~held]), np.append(self.counts, often[~held])
-        if len(names) > COUNTED:
-            keep = counts > np.partition(counts, len(counts) - COUNTED // 2)[len(counts) - COUNTED // 2]
+        if len(names) > HELD:
+            keep = counts > np.partition(counts, len(counts) - HELD // 2)[len(counts) - HELD // 2]
             names, counts = names[keep], counts[keep]
-        order = np.argsort(names)
+        order = np.argsort(names, kind="stable")  # merges the two sorted halves
         self.names, self.counts = names[order], counts[order]
 
 
