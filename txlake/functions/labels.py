@@ -62,9 +62,3 @@ def replace_chain(c: Column | str, rules: Iterable[tuple[str, str]], regex: bool
         else:
             out = F.replace(out, F.lit(pattern), F.lit(replacement))
     return out
-
-
-def blank_to_null(c: Column | str) -> Column:
-    """Trimmed value, or NULL when the value is NULL or only spaces."""
-    t = F.trim(_col(c))
-    return F.when(t != "", t)

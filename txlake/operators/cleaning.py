@@ -34,22 +34,6 @@ DERIVED_COLUMNS = (
 KEY_VALUES = ("id", "status", "card_type", "city", "transaction_date", "hour", "minute", "second", "amount")
 
 
-def clean_status(df: DataFrame, column: str = "status", mapping: Mapping[str, str] = STATUS_LABELS) -> DataFrame:
-    """Canonical outcome labels (Fail, Success, Pending, Processing); others title-cased."""
-    return df.withColumn(column, lookup_label(column, mapping))
-
-
-def clean_card_type(df: DataFrame, column: str = "card_type",
-                    mapping: Mapping[str, str] = CARD_TYPE_LABELS) -> DataFrame:
-    """Canonical card schemes (Master Card, Visa Card, Discover, Nano); others title-cased."""
-    return df.withColumn(column, lookup_label(column, mapping))
-
-
-def clean_city(df: DataFrame, column: str = "city", mapping: Mapping[str, str] = CITY_LABELS) -> DataFrame:
-    """Known Tehran spellings folded to Tehran; other cities trimmed and title-cased."""
-    return df.withColumn(column, lookup_label(column, mapping))
-
-
 def trim_all_strings(df: DataFrame) -> DataFrame:
     """Strip leading and trailing spaces from every string column, in one projection."""
     return df.select(*[F.trim(F.col(f.name)).alias(f.name) if isinstance(f.dataType, T.StringType)
@@ -153,14 +137,3 @@ def derive(staged: DataFrame, feeds: Iterable[FeedSpec], clock: dt.datetime | Co
         debt_flag(F.col("amount")).alias("is_debt"),
     )
     return parsed.withColumn("transaction_key", transaction_key(F.col("source_system"))).select(*DERIVED_COLUMNS)
-
-
-def derive_feed(raw: DataFrame, spec: FeedSpec, clock: dt.datetime) -> DataFrame:
-    """``derive`` for a single feed."""
-    return derive(stage_feed(raw, spec), (spec,), clock)
-
-
-def source_lineage(df: DataFrame, source_system: str, clock: dt.datetime) -> DataFrame:
-    """Tag rows with their source and replace ``ingested_at`` with the run's load time."""
-    return df.withColumn("source_system", F.lit(source_system)).withColumn(
-        "ingested_at", F.lit(clock).cast(T.TimestampType()))

@@ -66,11 +66,6 @@ def flag_rejects(df: DataFrame, rules: list[Rule], column: str = "reject_reason"
     return df.withColumn(column, expr)
 
 
-def split_rejects(flagged: DataFrame, column: str = "reject_reason") -> tuple[DataFrame, DataFrame]:
-    """Clean and rejected rows; together they are exactly the input."""
-    return flagged.filter(F.col(column).isNull()), flagged.filter(F.col(column).isNotNull())
-
-
 def for_every_source(counts: DataFrame, sources: list[str]) -> DataFrame:
     """``counts`` with a row of zeros for each source that has none."""
     named = counts.sparkSession.range(1).select(F.explode(F.array(*map(F.lit, sources))).alias("source_system"))

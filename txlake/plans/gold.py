@@ -14,7 +14,6 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
-from txlake.config import CALENDAR_START
 from txlake.operators.dimensions import (LABEL_DIMENSIONS, calendar_dimension, clock_dimension, dimension_rows,
                                          members, rebuild_dimension, upsert_dimension)
 from txlake.operators.facts import build_fact
