@@ -220,3 +220,21 @@ def test_near_duplicates_random_names_match_brute_force(spark):
     want = {("d", a, b, levenshtein(a, b)) for a in names for b in names
             if a.encode() < b.encode() and 1 <= levenshtein(a, b) <= 2}
     assert {tuple(r) for r in near_duplicates(rows).collect()} == want
+
+
+def test_reject_table_holds_every_failing_row(spark, scale_dir):
+    from conftest import normalized
+    from txlake.plans.sqlbase import FEED_CTES
+    rejects = silver.silver_rejects(spark, scale_dir)
+    columns = [c for c in rejects.columns if c != "ingested_at"]
+    assert len(columns) == 19
+    raw = {"time": "time_raw", "discount": "discount_raw", "balance_before": "balance_before_raw", "is_weekend": "is_weekend_raw"}
+    sql = f"{FEED_CTES} SELECT {', '.join(raw.get(c, c) for c in columns)} FROM flagged_rows WHERE reject_reason IS NOT NULL"
+    assert normalized(rejects.select(*columns).collect()) == normalized(duck_views(scale_dir).sql(sql).fetchall())
+
+
+def test_lineage_names_each_file_once(spark, scale_dir):
+    rows = checks.source_lineage(spark, scale_dir)
+    want = {(s, f, n) for s, df in read_feeds(spark, scale_dir).items() for f, n in df.groupBy("_source_file").count().collect()}
+    assert {(r["source_system"], r["_source_file"], r["rows"]) for r in rows.collect()} == want
+    assert rows.select("ingested_at").distinct().count() == 1
