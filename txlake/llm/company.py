@@ -9,17 +9,23 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 
-def rows_in_company(rows: DataFrame, key: str) -> DataFrame:
+def rows_in_company(rows: DataFrame, key: str, member: str | None = None) -> DataFrame:
     """The rows whose ``key`` (a bigint without nulls) occurs more than once.
 
+    With ``member`` (likewise), rows that agree in both count once and come back once.
     Rows are sorted by key and read as a stream, so a key with very many rows
     takes no more memory than others.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: pa.RecordBatch | None = None  # the last row, while it is the only one of its key
-        last = None
+        last = before = None
         for batch in batches:
+            if member and batch.num_rows:
+                pairs = np.stack([batch.column(key).to_numpy(), batch.column(member).to_numpy()], 1)
+                new = np.append(before is None or (pairs[0] != before).any(), (pairs[1:] != pairs[:-1]).any(axis=1))
+                before = pairs[-1]
+                batch = batch.filter(pa.array(new))
             if not batch.num_rows:
                 continue
             if held is not None:
@@ -31,4 +37,4 @@ def rows_in_company(rows: DataFrame, key: str) -> DataFrame:
             held, last = None if keep[-1] else batch.slice(batch.num_rows - 1), keys[-1]
             yield batch.filter(pa.array(keep))
 
-    return rows.repartition(key).sortWithinPartitions(key).mapInArrow(run, rows.schema)
+    return rows.repartition(key).sortWithinPartitions(key, *([member] if member else [])).mapInArrow(run, rows.schema)

@@ -33,7 +33,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from txlake.llm.company import rows_in_company
@@ -214,11 +214,15 @@ def announce_segments(docs: DataFrame, percent: int, common: np.ndarray, counts:
     return docs.select("text").mapInArrow(run, "segment bigint, name bigint")
 
 
+def spare_segments(percent: int) -> F.Column:
+    """A set of ``size`` shingles shares more announced segments than this with any set it is linked with, also the smallest."""
+    return F.expr(f"(size * {100 - percent} div 100) div {SPARE}")
+
+
 def meeting_sets(announcements: DataFrame, sizes: DataFrame, percent: int) -> DataFrame:
     """``segment, name, size``: sets that share enough segments to be linked, by segment."""
-    shared = rows_in_company(announcements, "segment").distinct()
-    spare = F.expr(f"(2 * size * {100 - percent} div {100 + percent}) div {SPARE}")
-    enough = shared.groupBy("name").count().join(sizes, "name").where(F.col("count") > spare).select("name", "size")
+    shared = rows_in_company(announcements, "segment", "name")
+    enough = shared.groupBy("name").count().join(sizes, "name").where(F.col("count") > spare_segments(percent)).select("name", "size")
     return shared.join(enough, "name").select("segment", "name", "size")
 
 
@@ -254,8 +258,8 @@ def central_sets(meetings: DataFrame) -> DataFrame:
     """``meetings`` with ``center``, the set of each segment that meets most others, and its ``reach`` and size."""
     crowd = meetings.groupBy("segment").agg(F.count("*").alias("crowd")).where("crowd > 1")
     reach = meetings.join(crowd, "segment").groupBy("name").agg(F.sum("crowd").alias("reach"))
-    center = meetings.join(reach, "name").groupBy("segment").agg(F.max(F.struct("reach", "name", "size")).alias("center"))
-    return meetings.join(center, "segment").select(
+    center = meetings.join(reach, "name").groupBy("segment").agg(F.max(F.struct("reach", "name", "size")).alias("center"), F.count("*").alias("crowd"))
+    return meetings.join(center.where("crowd > 1"), "segment").select(
         "segment", "name", "size", F.col("center.name").alias("center"), F.col("center.reach").alias("reach"), F.col("center.size").alias("center_size"))
 
 
@@ -268,21 +272,24 @@ def likeliest_pairs(centered: DataFrame, percent: int) -> DataFrame:
 def links_across(centered: DataFrame, components: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     """Links ``a, b`` between components of sets that share a segment.
 
-    A set outside its center's component is a stranger there. Strangers are
-    compared with all members of that component and with its other strangers.
+    A segment belongs to the component of its center, and a set outside that
+    component is a stranger there. Strangers are compared with all sets, members
+    or strangers, that have segments of the component. Two linked sets share more
+    than the spare segments. These belong to no more components than either set
+    has to do with, so in one of them both have at least the spare segments
+    divided by that number; sets with fewer are left out there.
     """
     label = components.withColumnRenamed("node", "name")
     home = components.select(F.col("node").alias("center"), F.col("component").alias("home"))
-    met = centered.select("name", "size", "center", "center_size").distinct().join(label, "name", "left").join(home, "center", "left")
-    met = met.select("name", "size", F.coalesce("component", "name").alias("component"), F.coalesce("home", "center").alias("home"), "center", "center_size")
-    apart = met.where("component <> home")
-    strangers = apart.select("name", "component", "home", "size").distinct()
+    met = centered.groupBy("name", "size", "center").agg(F.count("*").alias("segments")).join(label, "name", "left").join(home, "center", "left")
+    met = met.groupBy("name", "size", F.coalesce("component", "name").alias("component"), F.coalesce("home", "center").alias("home")).agg(
+        F.sum("segments").alias("segments"))
+    homes_of_set = F.count("*").over(Window.partitionBy("name"))
+    near = met.withColumn("homes", homes_of_set).where(F.col("segments") * F.col("homes") > spare_segments(percent)).select("name", "component", "home", "size")
+    strangers = near.where("component <> home")
     blocks = F.greatest(F.count("*") / BLOCK, F.sum("size") / BLOCK_SHINGLES).cast("int")
     homes = strangers.groupBy("home").agg(blocks.alias("more"))
-    members = met.select("name", "component", F.col("component").alias("home"), "size").distinct().join(homes.select("home"), "home", "left_semi")
-    # A center without links is its own component.
-    centers = apart.where("center = home").select(F.col("center").alias("name"), F.col("home").alias("component"), "home", F.col("center_size").alias("size"))
-    others = strangers.unionByName(members).unionByName(centers).distinct()
+    others = near.join(homes.select("home"), "home", "left_semi")
     parts = others.groupBy("home").agg(blocks.alias("most")).join(homes, "home")
     block = F.pmod(F.xxhash64("name"), F.lit(1 << 30))
     left = strangers.join(parts, "home").select("home", "name", "component", F.lit(True).alias("stranger"), (block % (F.col("more") + 1)).alias("x"),
