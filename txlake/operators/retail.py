@@ -14,6 +14,8 @@ from txlake.config import DISCOUNT_BUCKETS, DMY_DATE_SHAPE, ISO_DATE_SHAPE, NO_D
 from txlake.functions.keys import mean, percent, share
 from txlake.functions.parsing import parse_date_by_shape
 from txlake.operators.ordering import number_in_order
+from txlake.operators.panel import effects_within_units
+from txlake.sources.tables import Warehouse
 
 TOTAL = T.DecimalType(28, 2)
 RETAIL_COLUMNS = ["user_id", "product_id", "category", "price", "discount_in_percent", "final_price",
@@ -142,6 +144,22 @@ def discount_by_popularity(rows: DataFrame, groups: int = 4) -> DataFrame:
                                                percent(F.col("item_count"), F.col("items")).alias("share_pct"))
 
 
+def discount_effects(rows: DataFrame, store: Warehouse) -> DataFrame:
+    """Items that a product sells more in a month if all of them carry a discount of a bucket, against none.
+
+    Product and month are held constant, so fast sellers and busy months do not count as an effect of discounts.
+    Effect and standard error are NULL where the data leave them undetermined. Rows without a date are left out.
+    """
+    labels = [*(label for _, label in DISCOUNT_BUCKETS), TOP_DISCOUNT_BUCKET]
+    month = F.year("purchase_date") * 12 + F.month("purchase_date")
+    bucket = discount_bucket(F.col("discount_in_percent"))
+    cells = rows.where("purchase_date IS NOT NULL").groupBy("product_id", month.alias("month")).agg(
+        F.count(F.lit(1)).alias("items"), *[F.avg((bucket == label).cast("double")).alias(label) for label in labels])
+    effects = effects_within_units(cells, "product_id", "month", labels, "items", store)
+    return rows.sparkSession.createDataFrame([(label, *both) for label, both in zip(labels, effects, strict=True)],
+                                             "discount_ranges string, effect double, std_error double")
+
+
 def earliest_purchases(rows: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` earliest purchases; NULL dates last, ties broken by every other column."""
     order = [F.col(c).asc_nulls_last() for c in ["purchase_date"] + RETAIL_COLUMNS[:-1]]

@@ -68,6 +68,11 @@ def buyer_return_by_first_discount(spark: SparkSession, tables_dir: str) -> Data
     return retail.buyer_return(retail_rows(spark, tables_dir))
 
 
+def discount_effect_on_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether discounts drive volume or merely go to fast sellers."""
+    return retail.discount_effects(retail_rows(spark, tables_dir), Warehouse.for_run(spark, "discount-effects"))
+
+
 def date_format_census(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Staged purchase dates counted by textual shape."""
     stage = staging(spark, tables_dir)
