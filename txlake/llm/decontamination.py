@@ -6,12 +6,16 @@ window as a whole. The automaton holds every stretch of every item, so reading
 a document word by word gives the longest stretch of any item that ends at each
 word, and from it the windows that end there.
 
-The items are split into blocks of a bounded number of words. Each block is a
-pass of its own over the documents, stored before the next one starts, so a task
-never holds more than one automaton and the driver never more than one block's
-texts. Documents are not shuffled. Null or wordless texts have no words and no
-hits; null or wordless items match nothing; an item without an id hits words but
-is not counted among the items found.
+Where the items are too many for one automaton, they are split into blocks of a
+bounded number of words; very long items are cut into pieces that overlap by all
+but one word of a window, so no window is lost. Each block reads the documents
+in a pass of its own, which stores only what it found, so a task never holds
+more than one automaton and the driver never more than one block's texts. Of the
+documents, only those with findings are then shuffled.
+
+Null or wordless texts have no words and no hits; null or wordless items match
+nothing; an item without an id hits words but is not counted among the items
+found.
 """
 
 from __future__ import annotations
@@ -24,6 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from txlake.llm.keyfilter import key_filter, passing
 from txlake.llm.words import ALPHANUMERIC, Words, slices, split_words, texts_of
 from txlake.sources.tables import Warehouse
 
@@ -35,9 +40,14 @@ BLOCK_WORDS = 200_000
 #: Items are dealt by hash into so many parts for each block's worth of words; a block is a run of parts.
 BLOCK_PARTS = 64
 
+#: Items are cut into pieces of at most this part of a block.
+PIECES = 16
+
 #: Documents with a larger share of words from test items are dropped whole.
 COVERAGE_LIMIT = 0.5
 
+MARKS = "n_words bigint, hit_spans array<bigint>, hit_items array<string>"
+
 Item = tuple[str | None, list[int]]
 Pass = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
@@ -171,14 +181,23 @@ class ItemMatcher:
                 yield a + start, a + end, items
 
 
-def item_blocks(items: DataFrame, store: Warehouse, most_words: int = BLOCK_WORDS) -> list[DataFrame]:
-    """The distinct test items (``item_id, text``) in blocks of at most ``most_words`` words.
+def item_pieces(items: DataFrame, window: int, most_words: int) -> DataFrame:
+    """``item_id, text, n_words`` of the distinct items with words, in pieces of at most ``most_words`` words.
 
-    Only a part that is larger by itself, such as one very long item, makes a larger block.
+    Every window of an item lies whole in one of its pieces, and no piece is shorter than a window unless its item is.
     """
-    n_words = F.regexp_count("text", F.lit(r"[0-9A-Za-z\x{80}-\x{10FFFF}]+"))
-    items = items.select(F.col("item_id").cast("string"), F.col("text").cast("string")).distinct()
-    stored = store.overwrite(items.select("*", n_words.cast("bigint").alias("n_words")).where("n_words > 0"), "items")
+    words = F.filter(F.split("text", r"[^0-9A-Za-z\x{80}-\x{10FFFF}]+"), lambda w: w != "")
+    split = items.select(F.col("item_id").cast("string"), F.col("text").cast("string")).distinct().select("item_id", words.alias("words"))
+    starts = F.sequence(F.lit(0), F.greatest(F.size("words") - window, F.lit(0)), F.lit(most_words - window + 1))
+    pieces = split.where(F.size("words") > 0).select("item_id", "words", F.explode(starts).alias("start"))
+    piece = F.slice("words", F.col("start") + 1, F.lit(most_words))
+    return pieces.select("item_id", piece.alias("piece")).select(
+        "item_id", F.array_join("piece", " ").alias("text"), F.size("piece").cast("bigint").alias("n_words"))
+
+
+def item_blocks(items: DataFrame, store: Warehouse, window: int = WINDOW, most_words: int = BLOCK_WORDS) -> list[DataFrame]:
+    """The test items (``item_id, text``) in blocks of about ``most_words`` words at most."""
+    stored = store.overwrite(item_pieces(items, window, max(2 * window, most_words // PIECES)), "items")
     total = stored.agg(F.sum("n_words")).first()[0] or 0
     if total <= most_words:
         return [stored]
@@ -193,56 +212,88 @@ def item_blocks(items: DataFrame, store: Warehouse, most_words: int = BLOCK_WORD
     return [parts.where((F.col("part") >= a) & (F.col("part") < b)) for a, b in zip(starts, [*starts[1:], 1 << 62], strict=True)]
 
 
+def add_marks(batch: pa.RecordBatch, matcher: ItemMatcher | None) -> dict[str, pa.Array]:
+    """``n_words``, ``hit_spans`` and ``hit_items`` of a batch: what ``matcher`` finds in ``text``, joined with the
+    spans (which may overlap) and items that the batch brings."""
+    words = words_of(batch.column("text"))
+    edge = np.zeros(len(words.names) + 1, dtype=np.int64)
+    found = [set(x) for x in batch.column("hit_items").to_pylist()]
+    for first, spans in zip(words.first.tolist(), batch.column("hit_spans").to_pylist(), strict=False):
+        for a, b in zip(spans[::2], spans[1::2], strict=True):
+            edge[first + a] += 1
+            edge[first + b] -= 1
+    for a, b, ids in matcher.find(words) if matcher else ():
+        edge[a] += 1
+        edge[b] -= 1
+        found[int(np.searchsorted(words.first, a, side="right")) - 1] |= ids
+    hit = np.cumsum(edge[:-1]) > 0
+    turns = np.append(False, hit)[:-1] != hit  # where hit words begin or end
+    turns[words.first[:-1][words.counts > 0]] = hit[words.first[:-1][words.counts > 0]]
+    doc = np.repeat(np.arange(batch.num_rows), words.counts)
+    ends = hit & np.append(turns[1:] | ~hit[1:] | (np.diff(doc) > 0), True)[:len(hit)]
+    a, b = np.flatnonzero(turns & hit), np.flatnonzero(ends) + 1
+    flat = np.stack([a, b], 1) - words.first[doc[a]][:, None]
+    sizes = 2 * np.bincount(doc[a], minlength=batch.num_rows)
+    return {"n_words": pa.array(words.counts, pa.int64()),
+            "hit_spans": pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(sizes)), pa.int32()), pa.array(flat.ravel(), pa.int64())),
+            "hit_items": pa.array([sorted(x - {None}) for x in found], pa.list_(pa.string()))}
+
+
+def marking(kept: list[str], block: DataFrame | None, window: int) -> Pass:
+    """A step that adds the marks of one block of items, or only those that the batches bring, to the columns ``kept``."""
+    texts = block.select("item_id", "text").toArrow() if block is not None else None
+    ids_and_texts = [texts.column(c).to_pylist() for c in ("item_id", "text")] if texts is not None else None
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        matcher = ItemMatcher(*ids_and_texts, window) if ids_and_texts else None
+        for batch in slices(batches, "text"):
+            columns = {name: batch.column(name) for name in kept} | add_marks(batch, matcher)
+            yield pa.RecordBatch.from_arrays([*columns.values()], [*columns])
+
+    return run
+
+
+def _unmarked(docs: DataFrame) -> DataFrame:
+    return docs.select("*", F.array().cast("array<bigint>").alias("hit_spans"), F.array().cast("array<string>").alias("hit_items"))
+
+
+def with_findings(docs: DataFrame, blocks: list[DataFrame], store: Warehouse, window: int) -> DataFrame:
+    """``docs`` with the ``hit_spans`` (overlapping) and ``hit_items`` that all ``blocks`` find.
+
+    Findings are kept by text, under two 64-bit hashes, so copies of a text have them once.
+    """
+    keys = ["_text_key", "_text_check"]
+    named = docs.select("*", F.xxhash64("text").alias(keys[0]), F.xxhash64(F.length("text"), "text").alias(keys[1]))
+    texts = _unmarked(named.where("text IS NOT NULL").select("text", *keys))
+    for block in blocks:
+        found = texts.mapInArrow(marking(keys, block, window), f"{keys[0]} bigint, {keys[1]} bigint, {MARKS}")
+        store.append(found.where("size(hit_spans) > 0").drop("n_words").distinct(), "found")
+    merged = store.read("found").groupBy(*keys).agg(
+        F.flatten(F.collect_list("hit_spans")).alias("hit_spans"), F.array_distinct(F.flatten(F.collect_list("hit_items"))).alias("hit_items"))
+    merged = store.overwrite(merged, "findings")
+    table = key_filter(merged, keys[0])
+    others = passing(named, keys[0], table).join(merged, keys, "left").drop(*keys)
+    others = others.withColumns({c: F.coalesce(c, F.array().cast(t)) for c, t in (("hit_spans", "array<bigint>"), ("hit_items", "array<string>"))})
+    return _unmarked(passing(named, keys[0], table, wanted=False).drop(*keys)).unionByName(others)
+
+
 def mark_item_words(docs: DataFrame, items: DataFrame, window: int = WINDOW, block_words: int = BLOCK_WORDS,
                     finish: tuple[Pass, StructType] | None = None) -> DataFrame:
     """``docs`` with ``n_words``, ``hit_spans`` (disjoint [first word, word after the last) pairs, flat) and
     ``hit_items`` (ids of the items whose windows occur).
 
     ``finish``, a step on marked batches and its schema, runs in the workers of the last pass, so that texts
-    need not go through another set of workers. Passes before the last are stored in turn in two tables.
+    need not go through another set of workers.
     """
     store = Warehouse.for_run(docs.sparkSession, "test-set-passages")
-    added = "n_words bigint, hit_spans array<bigint>, hit_items array<string>"
     kept = [f for f in docs.schema.fields if f.name not in ("n_words", "hit_spans", "hit_items")]
-    marked = docs.select(*[F.col(f"`{f.name}`") for f in kept], F.lit(0).cast("bigint").alias("n_words"),
-                         F.array().cast("array<bigint>").alias("hit_spans"), F.array().cast("array<string>").alias("hit_items"))
-    schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in kept), added])
-    blocks = item_blocks(items, store, block_words)
-    for turn, rows in enumerate(blocks, 1):
-        texts = rows.select("item_id", "text").toArrow()
-        block = texts.column("item_id").to_pylist(), texts.column("text").to_pylist()
-
-        def run(batches: Iterator[pa.RecordBatch], block=block) -> Iterator[pa.RecordBatch]:
-            matcher = ItemMatcher(*block, window)
-            for batch in slices(batches, "text"):
-                words = words_of(batch.column("text"))
-                edge = np.zeros(len(words.names) + 1, dtype=np.int64)
-                found = [set(x) for x in batch.column("hit_items").to_pylist()]
-                for first, spans in zip(words.first.tolist(), batch.column("hit_spans").to_pylist(), strict=False):
-                    for a, b in zip(spans[::2], spans[1::2], strict=True):
-                        edge[first + a] += 1
-                        edge[first + b] -= 1
-                for a, b, ids in matcher.find(words):
-                    edge[a] += 1
-                    edge[b] -= 1
-                    found[int(np.searchsorted(words.first, a, side="right")) - 1] |= ids
-                hit = np.cumsum(edge[:-1]) > 0
-                turns = np.append(False, hit)[:-1] != hit  # where hit words begin or end
-                turns[words.first[:-1][words.counts > 0]] = hit[words.first[:-1][words.counts > 0]]
-                doc = np.repeat(np.arange(batch.num_rows), words.counts)
-                ends = hit & np.append(turns[1:] | ~hit[1:] | (np.diff(doc) > 0), True)[:len(hit)]
-                a, b = np.flatnonzero(turns & hit), np.flatnonzero(ends) + 1
-                flat = np.stack([a, b], 1) - words.first[doc[a]][:, None]
-                sizes = 2 * np.bincount(doc[a], minlength=batch.num_rows)
-                columns = {f.name: batch.column(f.name) for f in kept} | {
-                    "n_words": pa.array(words.counts, pa.int64()),
-                    "hit_spans": pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(sizes)), pa.int32()), pa.array(flat.ravel(), pa.int64())),
-                    "hit_items": pa.array([sorted(x - {None}) for x in found], pa.list_(pa.string()))}
-                yield pa.RecordBatch.from_arrays([*columns.values()], [*columns])
-
-        if turn < len(blocks):
-            marked = store.overwrite(marked.mapInArrow(run, schema), f"marked_{turn % 2}")
-    return marked.mapInArrow(lambda batches: finish[0](run(batches)), finish[1]) if finish else marked.mapInArrow(run, schema)
+    docs = docs.select(*[F.col(f"`{f.name}`") for f in kept])
+    blocks = item_blocks(items, store, window, block_words)
+    one = len(blocks) == 1
+    run = marking([f.name for f in kept], blocks[0] if one else None, window)
+    docs = _unmarked(docs) if one else with_findings(docs, blocks, store, window)
+    schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in kept), MARKS])
+    return docs.mapInArrow(lambda batches: finish[0](run(batches)), finish[1]) if finish else docs.mapInArrow(run, schema)
 
 
 def hit_words(spans: str = "hit_spans") -> F.Column:
