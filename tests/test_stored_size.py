@@ -10,7 +10,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from txlake.operators.conform import SILVER_COLUMNS, SILVER_SCHEMA, collapse_repeats, pack, unpack
+from txlake.operators.cleaning import transaction_key
+from txlake.operators.conform import SILVER_COLUMNS, SILVER_SCHEMA, collapse_content, collapse_repeats, pack, unpack
 from txlake.sources.lasting import LastingWarehouse
 from txlake.sources.tables import Warehouse
 
@@ -41,6 +42,15 @@ def test_known_keys_are_left_out_and_the_first_copy_stays(spark):
     assert sorted(map(tuple, collapse_repeats(silver, known=known).collect())) == [silver_row(1), silver_row(2)]
 
 
+def test_content_keys_are_told_apart_by_half_and_come_back_whole(spark):
+    rows = [silver_row(1, city="Tehran"), silver_row(1, city="Tehran", _source_file="b"), silver_row(2, status="Success"), silver_row(3)]
+    silver = spark.createDataFrame(rows, SILVER_SCHEMA).withColumn("transaction_key", transaction_key(F.col("source_system")))
+    cut = silver.withColumn("transaction_key", F.concat(F.substring("transaction_key", 1, 32), F.lit("0" * 32)))
+    found = collapse_content(cut, known=silver.where("id = 3")).collect()
+    assert sorted(found) == sorted(collapse_repeats(silver, known=silver.where("id = 3")).collect())
+    assert len(found) == 2
+
+
 @pytest.mark.parametrize("kind", [Warehouse, LastingWarehouse])
 def test_a_stored_content_key_takes_little_more_than_its_32_bytes(spark, kind):
     wh = kind(spark, tempfile.mkdtemp(prefix="txlake-size-"))
