@@ -55,6 +55,20 @@ def test_parts_and_versions(spark):
     assert LastingWarehouse(spark, root).load == 5 and three.read("t").count() == 2
 
 
+def test_replaced_values_leave_other_rows_where_they_are(spark):
+    root = new_root()
+    LastingWarehouse(spark, root).overwrite(spark.createDataFrame([("a", 1), ("b", 2), (None, 3)], "k string, n int"), "t")
+    before = files(root)
+    two = LastingWarehouse(spark, root)
+    gone = spark.createDataFrame([("a",)], "k string")
+    gone.write.parquet(f"{root}/t_gone/base=2/load=2")  # stopped before its rows were stored
+    assert two.read("t").count() == 3 and not two.replaced_since("t", 1)
+    three = LastingWarehouse(spark, root)
+    three.replace_values(spark.createDataFrame([("a", 4), ("c", 5)], "k string, n int"), "t", gone)
+    assert {tuple(r) for r in three.read("t").collect()} == {("a", 4), ("b", 2), (None, 3), ("c", 5)}
+    assert three.replaced_since("t", 1) and not three.replaced_since("t", 3) and before.items() <= files(root).items()
+
+
 def test_csv_exports_keep_every_value(spark, scale_dir):
     root = new_root()
     for spec in FEEDS:
@@ -143,8 +157,12 @@ def test_corrected_cities(spark, scale_dir):
     root = new_root()
     star = gold.star_from(silver.build_silver(spark, scale_dir, LastingWarehouse(spark, root), collapse=True).silver, LastingWarehouse(spark, root))
     held = {r["city_name"]: r["location_id"] for r in star.dims["location"].collect()}
+    whole = files(root)
     wh = LastingWarehouse(spark, root)
     upkeep.correct_cities(wh)
+    assert whole.items() <= files(root).items()
+    again = [sum(f.stat().st_size for f in Path(root).glob(f"{silver.SILVER_TABLE}/base=*/load={n}/*.parquet")) for n in (1, 2)]
+    assert again[1] < again[0] / 2  # rows with other cities are not stored a second time
     after = gold.stored_star(wh)
     names = {r["city_name"]: r["location_id"] for r in after.dims["location"].collect()}
     assert held.items() <= names.items()
